@@ -21,8 +21,8 @@ from runlog.sources.tables import load_tables
 
 # The invocations view as a SQL prelude; queries below append their SELECT.
 INVOCATIONS_SQL = """
-WITH a AS (SELECT DISTINCT ON (id) * FROM attempts),
-o AS (
+WITH att_ AS (SELECT DISTINCT ON (id) * FROM attempts),
+out_ AS (
   SELECT * EXCLUDE (_rank) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY attempt_id
@@ -40,7 +40,7 @@ invocations AS (
               WHEN o.metadata IS NULL THEN a.metadata
               ELSE map_concat(a.metadata, o.metadata) END AS metadata,
          a.date
-  FROM a LEFT JOIN o ON a.id = o.attempt_id)
+  FROM att_ a LEFT JOIN out_ o ON a.id = o.attempt_id)
 """
 
 LISTING = "id, cmd, cwd, exit_code, duration_ms, status, timestamp"
