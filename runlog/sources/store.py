@@ -22,6 +22,12 @@ from runlog.schemas import DATED_TABLES, TABLE_DDL, TABLE_KEYS, columns_of, sche
 
 TIERS = ("recent", "archive")
 
+# Partition column of each store table: the run's start day for the dated
+# tables, and the day a payload was stored for the blob pool (so garbage
+# collection rewrites only the days that hold garbage).
+PARTITION_COLUMN = {t: "date" for t in DATED_TABLES}
+PARTITION_COLUMN["blobs"] = "stored_date"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
@@ -77,8 +83,27 @@ class Store:
         path = self.tier_path(table, tier)
         if not _has_data(self.spark, path):
             return self.spark.createDataFrame([], schema_of(table))
-        return (self.spark.read.schema(schema_of(table)).option("basePath", path)
-                .parquet(path))
+        schema = schema_of(table)
+        part = PARTITION_COLUMN.get(table)
+        if part and part not in schema.fieldNames():
+            schema = schema.add(part, "date")
+        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        return df.select(*columns_of(table))
+
+    def files(self, table: str, tier: str) -> DataFrame:
+        """One row per data file of a tier: partition value, path and size."""
+        path = self.tier_path(table, tier)
+        part = PARTITION_COLUMN.get(table)
+        if not _has_data(self.spark, path):
+            return self.spark.createDataFrame([], f"{part or 'date'} DATE, file_path STRING, file_size BIGINT")
+        schema = schema_of(table)
+        if part and part not in schema.fieldNames():
+            schema = schema.add(part, "date")
+        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        return (df.select(F.col(part) if part else F.lit(None).cast("date").alias("date"),
+                          F.col("_metadata.file_path").alias("file_path"),
+                          F.col("_metadata.file_size").alias("file_size"))
+                .distinct())
 
     def table(self, name: str) -> DataFrame:
         """A table across both tiers (dated tables) or the single folder."""
@@ -107,11 +132,65 @@ class Store:
                    mode: str = "append") -> None:
         """Write rows as they are (no key check), partitioned by date when dated."""
         self._check_writable()
-        w = rows.select(*columns_of(table)).write.mode(mode)
-        if table in DATED_TABLES:
-            w = w.partitionBy("date")
+        out = rows.select(*columns_of(table))
+        part = PARTITION_COLUMN.get(table)
+        if part == "stored_date":
+            out = out.withColumn(part, F.to_date("stored_at"))
+        w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        if part:
+            w = w.partitionBy(part)
         w.parquet(self.tier_path(table, tier))
 
+    def replace_partitions(self, table: str, rows: DataFrame, tier: str = "recent",
+                           files_per_partition: int | None = None) -> None:
+        """Replace the partitions that ``rows`` touch, leaving all others alone.
+
+        ``rows`` must not read the partitions being replaced; stage it first.
+        Spark's dynamic partition overwrite swaps each touched partition's
+        files at commit.
+        """
+        part = PARTITION_COLUMN[table]
+        out = rows.select(*columns_of(table))
+        if part == "stored_date":
+            out = out.withColumn(part, F.to_date("stored_at"))
+        if files_per_partition:
+            out = out.repartitionByRange(files_per_partition, part)
+        self.write_rows_raw(table, out, tier)
+
+    def write_rows_raw(self, table: str, out: DataFrame, tier: str) -> None:
+        self._check_writable()
+        part = PARTITION_COLUMN[table]
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(self.tier_path(table, tier)))
+
+    def clear_partitions(self, table: str, values: list, tier: str = "recent") -> None:
+        """Empty whole partitions with Spark SQL's static-partition INSERT OVERWRITE.
+
+        The tier folder is registered as a temporary external table; Spark
+        itself removes the matching partition folders, then the table entry is
+        dropped (an external table's files stay).
+        """
+        self._check_writable()
+        if not values:
+            return
+        import uuid
+        part = PARTITION_COLUMN[table]
+        path = self.tier_path(table, tier)
+        name = f"runlog_clear_{uuid.uuid4().hex[:12]}"
+        schema = schema_of(table)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
+                         if f.name != part)
+        data_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                              for f in schema.fields if f.name != part)
+        self.spark.sql(f"CREATE TABLE {name} ({cols}, `{part}` DATE) USING parquet "
+                       f"PARTITIONED BY (`{part}`) LOCATION '{path}'")
+        try:
+            for v in values:
+                self.spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{part}` = DATE'{v}') "
+                               f"SELECT {data_cols} WHERE false")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Append the rows whose key the table lacks; returns what was written.
 
