@@ -57,7 +57,8 @@ def chosen_outcomes(outcomes: DataFrame) -> DataFrame:
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
-def invocations(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
+def invocations(attempts: DataFrame, outcomes: DataFrame, where: Column | None = None,
+                dates: Column | None = None) -> DataFrame:
     """One row per run, its start joined to its chosen end.
 
     ``status`` is ``pending`` without an outcome, ``orphaned`` when the
@@ -65,7 +66,18 @@ def invocations(attempts: DataFrame, outcomes: DataFrame) -> DataFrame:
     ``completed``.  ``metadata`` merges both maps, the outcome winning per key.
     Both sides are hash-partitioned on the run id by their own deduplication,
     so the join itself adds no shuffle.
+
+    ``where`` is a predicate on attempt columns and ``dates`` one on ``date``
+    alone.  Rows sharing an attempt id are whole copies, so both are applied
+    before deduplication, where they reach the Parquet scan (row-group
+    skipping, and partition pruning in a store).  ``dates`` also prunes
+    outcomes, whose ``date`` is always their attempt's date.
     """
+    if where is not None:
+        attempts = attempts.filter(where)
+    if dates is not None:
+        attempts = attempts.filter(dates)
+        outcomes = outcomes.filter(dates)
     a = distinct_attempts(attempts).alias("a")
     o = chosen_outcomes(outcomes).alias("o")
     joined = a.join(o, F.col("a.id") == F.col("o.attempt_id"), "left")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlog.operators import diagnostics as D
 from runlog.plans.params import today
@@ -87,7 +88,8 @@ def backfill_candidates(spark: SparkSession, path: str) -> DataFrame:
     """Runs of the last 30 days with output but no diagnostics; newest 1000."""
     t = load_tables(spark, path)
     since = today(spark) - dt.timedelta(days=30)
-    return D.backfill_candidates(t.runs, t.outputs, t.diagnostics, since, 1000)
+    runs = t.runs_where(dates=F.col("date") >= F.lit(since))
+    return D.backfill_candidates(runs, t.outputs, t.diagnostics, since, 1000)
 
 
 BACKFILL_CANDIDATES_SQL = INVOCATIONS_SQL + """
@@ -105,7 +107,8 @@ def _since_30(spark):
 def error_frequency(spark: SparkSession, path: str) -> DataFrame:
     """The ten most common error messages of the last 30 days."""
     t = load_tables(spark, path)
-    return D.error_frequency(t.diagnostics, t.runs, _since_30(spark), 10)
+    runs = t.runs_where(dates=F.col("date") >= F.lit(_since_30(spark)))
+    return D.error_frequency(t.diagnostics, runs, _since_30(spark), 10)
 
 
 ERROR_ROWS_SQL = INVOCATIONS_SQL + """,
@@ -122,7 +125,7 @@ ORDER BY occurrences DESC, message ASC LIMIT 10"""
 def errors_vs_duration(spark: SparkSession, path: str) -> DataFrame:
     """Per day: mean duration of make runs weighted by errors, distinct messages."""
     t = load_tables(spark, path)
-    return D.errors_vs_duration(t.diagnostics, t.runs, "make")
+    return D.errors_vs_duration(t.diagnostics, t.runs_where(where=F.col("cmd").startswith("make")), "make")
 
 
 ERRORS_VS_DURATION_SQL = ERROR_ROWS_SQL + """
@@ -134,7 +137,8 @@ FROM er WHERE starts_with(cmd, 'make') GROUP BY 1"""
 def file_error_heatmap(spark: SparkSession, path: str) -> DataFrame:
     """Source files with the most errors in the last 30 days."""
     t = load_tables(spark, path)
-    return D.file_error_heatmap(t.diagnostics, t.runs, _since_30(spark), 20)
+    runs = t.runs_where(dates=F.col("date") >= F.lit(_since_30(spark)))
+    return D.file_error_heatmap(t.diagnostics, runs, _since_30(spark), 20)
 
 
 FILE_ERROR_HEATMAP_SQL = ERROR_ROWS_SQL + """
@@ -148,7 +152,9 @@ def resolved_errors(spark: SparkSession, path: str) -> DataFrame:
     """Errors seen seven days ago that no longer appear today."""
     t = load_tables(spark, path)
     day = today(spark)
-    return D.resolved_errors(t.diagnostics, t.runs, day - dt.timedelta(days=7), day)
+    old = day - dt.timedelta(days=7)
+    runs = t.runs_where(dates=F.col("date").isin(old, day))
+    return D.resolved_errors(t.diagnostics, runs, old, day)
 
 
 RESOLVED_ERRORS_SQL = ERROR_ROWS_SQL + """

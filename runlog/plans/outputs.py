@@ -72,7 +72,7 @@ FROM invocations i LEFT JOIN o ON o.invocation_id = i.id"""
 def select_outputs(spark: SparkSession, path: str) -> DataFrame:
     """Outputs of failed ``make test`` runs in stream-name order."""
     t = load_tables(spark, path)
-    chosen = t.runs.filter((F.col("cmd") == "make test") & (F.col("exit_code") != 0))
+    chosen = t.runs_where(where=F.col("cmd") == "make test").filter(F.col("exit_code") != 0)
     return O.select_outputs(chosen, t.outputs)
 
 

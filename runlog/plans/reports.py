@@ -7,7 +7,10 @@ the raw tables (DuckDB dialect) and is used by the test suite.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlog.operators import reports as A
 from runlog.plans.params import as_of, today
@@ -21,7 +24,8 @@ def _runs(spark: SparkSession, path: str) -> DataFrame:
 
 def flaky_commands(spark: SparkSession, path: str) -> DataFrame:
     """Test commands that both passed and failed, with their success rate."""
-    return A.flaky_commands(_runs(spark, path), "test")
+    runs = load_tables(spark, path).runs_where(where=F.col("cmd").contains("test"))
+    return A.flaky_commands(runs, "test")
 
 
 FLAKY_COMMANDS_SQL = INVOCATIONS_SQL + """
@@ -58,7 +62,7 @@ ORDER BY avg_ms DESC, cmd ASC LIMIT 20"""
 
 def duration_trend(spark: SparkSession, path: str, cmd: str = "make test") -> DataFrame:
     """Daily mean, minimum and maximum duration of one command."""
-    return A.duration_trend(_runs(spark, path), cmd)
+    return A.duration_trend(load_tables(spark, path).runs_where(where=F.col("cmd") == cmd), cmd)
 
 
 DURATION_TREND_SQL = INVOCATIONS_SQL + """
@@ -133,7 +137,8 @@ FROM invocations GROUP BY 1 ORDER BY uses DESC, command ASC LIMIT 20"""
 
 def command_breakdown(spark: SparkSession, path: str, prefix: str = "git ") -> DataFrame:
     """Uses and successes of each command starting with a prefix."""
-    return A.command_breakdown(_runs(spark, path), prefix)
+    runs = load_tables(spark, path).runs_where(where=F.col("cmd").startswith(prefix))
+    return A.command_breakdown(runs, prefix)
 
 
 COMMAND_BREAKDOWN_SQL = INVOCATIONS_SQL + """
@@ -188,7 +193,8 @@ WHERE provider IS NOT NULL AND workflow IS NOT NULL GROUP BY provider, workflow"
 
 def slowest_commands(spark: SparkSession, path: str) -> DataFrame:
     """The ten longest timed runs started today."""
-    return A.slowest_runs(_runs(spark, path), today(spark), 10)
+    runs = load_tables(spark, path).runs_where(dates=F.col("date") == F.lit(today(spark)))
+    return A.slowest_runs(runs, today(spark), 10)
 
 
 SLOWEST_COMMANDS_SQL = INVOCATIONS_SQL + """
@@ -200,7 +206,9 @@ ORDER BY duration_ms DESC, id ASC LIMIT 10"""
 
 def slowing_builds(spark: SparkSession, path: str) -> DataFrame:
     """Commands whose mean duration of the last week rose over 20% on the week before."""
-    return A.slowing_builds(_runs(spark, path), as_of(spark), 5, 1.2)
+    day = today(spark)
+    dates = (F.col("date") >= F.lit(day - dt.timedelta(days=13))) & (F.col("date") <= F.lit(day))
+    return A.slowing_builds(load_tables(spark, path).runs_where(dates=dates), as_of(spark), 5, 1.2)
 
 
 SLOWING_BUILDS_SQL = INVOCATIONS_SQL + """

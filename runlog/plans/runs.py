@@ -127,7 +127,10 @@ FAILED_INVOCATIONS_SQL = INVOCATIONS_SQL + f"SELECT {LISTING} FROM invocations W
 
 def recent_invocations(spark: SparkSession, path: str) -> DataFrame:
     """Runs started in the last eight calendar days, today included."""
-    return R.recent(_runs(spark, path), today(spark), days=7).select(*R.LISTING_COLUMNS)
+    day = today(spark)
+    dates = (F.col("date") >= F.lit(day - dt.timedelta(days=7))) & (F.col("date") <= F.lit(day))
+    runs = load_tables(spark, path).runs_where(dates=dates)
+    return R.recent(runs, day, days=7).select(*R.LISTING_COLUMNS)
 
 
 RECENT_INVOCATIONS_SQL = INVOCATIONS_SQL + f"""
@@ -137,7 +140,8 @@ WHERE date >= DATE '2024-03-24' AND date <= DATE '2024-03-31'"""
 
 def invocations_today(spark: SparkSession, path: str) -> DataFrame:
     """Runs whose start date is today."""
-    return R.on_day(_runs(spark, path), today(spark)).select(*R.LISTING_COLUMNS)
+    runs = load_tables(spark, path).runs_where(dates=F.col("date") == F.lit(today(spark)))
+    return R.on_day(runs, today(spark)).select(*R.LISTING_COLUMNS)
 
 
 INVOCATIONS_TODAY_SQL = INVOCATIONS_SQL + f"SELECT {LISTING} FROM invocations WHERE date = DATE '2024-03-31'"
@@ -145,7 +149,8 @@ INVOCATIONS_TODAY_SQL = INVOCATIONS_SQL + f"SELECT {LISTING} FROM invocations WH
 
 def filter_fields(spark: SparkSession, path: str) -> DataFrame:
     """Failed runs over a minute long outside ``/tmp``: typed comparisons ANDed."""
-    return R.filter_fields(_runs(spark, path), [
+    runs = load_tables(spark, path).runs_where(where=F.col("cwd") != "/tmp")
+    return R.filter_fields(runs, [
         ("exit_code", "<>", 0), ("duration_ms", ">", 60000), ("cwd", "<>", "/tmp"),
     ]).select(*R.LISTING_COLUMNS)
 
@@ -157,7 +162,8 @@ WHERE exit_code <> 0 AND duration_ms > 60000 AND cwd <> '/tmp'"""
 
 def filter_regex(spark: SparkSession, path: str) -> DataFrame:
     """``make test`` runs (any spacing) whose exit code's text starts with 1."""
-    return R.filter_regex(_runs(spark, path), [
+    runs = load_tables(spark, path).runs_where(where=F.col("cmd").rlike(r"make\s+test"))
+    return R.filter_regex(runs, [
         ("cmd", r"make\s+test"), ("exit_code", "^1"),
     ]).select(*R.LISTING_COLUMNS)
 
@@ -170,7 +176,8 @@ WHERE regexp_matches(cmd, 'make\\s+test') AND regexp_matches(CAST(exit_code AS V
 def filter_source(spark: SparkSession, path: str) -> DataFrame:
     """CI runs of host ``ci-pool-03``: selection by host and invoker type."""
     t = load_tables(spark, path)
-    return R.filter_source(t.runs, t.shell_sessions, host="ci-pool-03",
+    runs = t.runs_where(where=F.col("hostname") == "ci-pool-03")
+    return R.filter_source(runs, t.shell_sessions, host="ci-pool-03",
                            invoker_type="ci").select("id", "hostname", "session_id",
                                                      "invoker_type")
 
@@ -203,7 +210,9 @@ WHERE TRY_CAST(json_extract_string(metadata['resources'], '$.peak_memory_mb') AS
 
 def scope_directory(spark: SparkSession, path: str, directory: str = "/work/app") -> DataFrame:
     """Runs started in ``directory`` or below it, by whole path segments."""
-    return R.under_directory(_runs(spark, path), directory).select(
+    base = directory.rstrip("/")
+    near = (F.col("cwd") == base) | F.col("cwd").startswith(base + "/")
+    return R.under_directory(load_tables(spark, path).runs_where(where=near), directory).select(
         "id", "cwd", "cmd", "status", "timestamp")
 
 

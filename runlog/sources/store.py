@@ -120,8 +120,12 @@ class Store:
 
     @property
     def runs(self) -> DataFrame:
+        return self.runs_where()
+
+    def runs_where(self, where=None, dates=None) -> DataFrame:
+        """The invocations view; predicates are pushed below deduplication."""
         from runlog.operators.runs import invocations
-        return invocations(self.table("attempts"), self.table("outcomes"))
+        return invocations(self.table("attempts"), self.table("outcomes"), where, dates)
 
     # ----------------------------------------------------------- writes --
     def _check_writable(self):

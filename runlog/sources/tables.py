@@ -45,8 +45,12 @@ class Tables:
     @cached_property
     def runs(self) -> DataFrame:
         """The invocations view over this snapshot's attempts and outcomes."""
+        return self.runs_where()
+
+    def runs_where(self, where=None, dates=None) -> DataFrame:
+        """The invocations view with predicates pushed below deduplication."""
         from runlog.operators.runs import invocations
-        return invocations(self.table("attempts"), self.table("outcomes"))
+        return invocations(self.table("attempts"), self.table("outcomes"), where, dates)
 
 
 def load_tables(spark: SparkSession, path: str) -> Tables:
