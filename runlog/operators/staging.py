@@ -118,3 +118,39 @@ def promoted_records(plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.lit(None).cast("string").alias("content_type"), F.to_date("timestamp").alias("date"),
         "content")
     return attempts, outcomes, outputs
+
+
+def rotate(store, as_of) -> DataFrame:
+    """Apply rotation to a store's staging table; returns the kept entries.
+
+    The buffer is small by design (bounded per client), so it is rewritten
+    whole from a staged copy.
+    """
+    from runlog.schemas import columns_of
+    kept = store.stage("staging", rotation(store.table("staging"), as_of).select(*columns_of("staging")))
+    store.write_rows("staging", kept, mode="overwrite")
+    return kept
+
+
+def promote(store, client: str | None = None, ids: DataFrame | None = None, now=None) -> DataFrame:
+    """Move chosen staged runs into the store and out of staging.
+
+    Writes blobs and outputs first, then outcomes, attempts last, and only
+    then rewrites staging without the promoted entries, so a retry after a
+    failure finishes the job without duplicating anything.
+    """
+    import datetime as _dt
+    from runlog.operators.feed import new_blobs
+    from runlog.schemas import columns_of
+    now = now or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    plan = store.stage("promotion", promotion_plan(store.table("staging"), store.table("attempts"),
+                                                   client=client, ids=ids))
+    attempts, outcomes, outputs = promoted_records(plan)
+    store.append("blobs", new_blobs(outputs, store.table("blobs"), now))
+    store.append("outputs", outputs.drop("content"))
+    store.append("outcomes", outcomes)
+    store.append("attempts", attempts)
+    remaining = store.stage("staging", store.table("staging").join(plan.select("id"), "id", "left_anti")
+                            .select(*columns_of("staging")))
+    store.write_rows("staging", remaining, mode="overwrite")
+    return plan.select("id", "client_id", "cmd", "timestamp", "exit_code", "tag", "stdout_bytes")

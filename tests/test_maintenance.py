@@ -146,3 +146,22 @@ def test_gc_blobs_rewrites_pool(spark, store):
     M.collect_garbage(store, as_of)
     assert store.table("blobs").count() == n - dry
     assert M.collect_garbage(store, as_of, dry_run=True).count() == 0
+
+
+def test_rotate_and_promote_on_store(spark, store, small):
+    from runlog.operators import staging as ST
+    staging = load_tables(spark, small).staging
+    store.write_rows("staging", staging)
+    as_of = dt.datetime(2024, 3, 31, 23, 59, 59)
+    want_kept = {r["id"] for r in ST.rotation(staging, as_of).collect()}
+    kept = {r["id"] for r in ST.rotate(store, as_of).collect()}
+    assert kept == want_kept == {r["id"] for r in store.table("staging").collect()}
+    n_attempts = store.table("attempts").count()
+    promoted = ST.promote(store, client="ci@runner-pool", now=as_of).collect()
+    ids = {r["id"] for r in promoted}
+    assert store.table("attempts").count() == n_attempts + len(ids)
+    assert store.table("staging").filter(F.col("id").isin(list(ids) or ["-"])).count() == 0
+    with_content = [r for r in promoted if r["stdout_bytes"] is not None]
+    outs = store.table("outputs").filter(F.col("invocation_id").isin(list(ids) or ["-"]))
+    assert outs.count() == len(with_content)
+    assert ST.promote(store, client="ci@runner-pool", now=as_of).count() == 0
