@@ -212,3 +212,33 @@ def admission_summary(runs: DataFrame, prepared: DataFrame) -> DataFrame:
     return (runs.join(n.withColumnRenamed("invocation_id", "id"), "id", "left")
             .select("id", "session_id", "timestamp", "cmd", "executable", "status", "exit_code",
                     F.coalesce(F.col("n_outputs"), F.lit(0)).cast("bigint").alias("n_outputs")))
+
+
+# Kinds of ending a run can have; only a completed run has an exit code.
+ENDING_KINDS = ("completed", "killed", "timeout", "orphaned")
+
+
+def ending_outcomes(endings: DataFrame) -> DataFrame:
+    """Outcome records from run endings of four kinds.
+
+    ``endings`` has attempt_id, kind, completed_at, date and optionally
+    exit_code, duration_ms and signal.  A completed run keeps its exit code;
+    a killed one keeps its signal; a timed-out one is flagged; an orphaned
+    one (recovered) has only the recovery mark.  All but completed have a
+    NULL exit code and so read as orphaned in the invocations view.
+    """
+    cols = set(endings.columns)
+
+    def opt(name, kind):
+        return F.col(name) if name in cols else F.lit(None).cast(kind)
+
+    kind = F.col("kind")
+    return endings.filter(kind.isin(*ENDING_KINDS)).select(
+        "attempt_id", "completed_at",
+        F.when(kind == "completed", opt("exit_code", "int")).alias("exit_code"),
+        F.when(kind != "orphaned", opt("duration_ms", "bigint")).alias("duration_ms"),
+        F.when(kind == "killed", opt("signal", "int")).alias("signal"),
+        F.when(kind == "timeout", F.lit(True)).alias("timeout"),
+        F.when(kind == "orphaned", F.create_map(F.lit("recovery"), F.lit('{"reason": "closed"}')))
+         .alias("metadata"),
+        "date")

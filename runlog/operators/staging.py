@@ -154,3 +154,17 @@ def promote(store, client: str | None = None, ids: DataFrame | None = None, now=
                             .select(*columns_of("staging")))
     store.write_rows("staging", remaining, mode="overwrite")
     return plan.select("id", "client_id", "cmd", "timestamp", "exit_code", "tag", "stdout_bytes")
+
+
+def admit_to_staging(store, runs: DataFrame) -> DataFrame:
+    """Append runs that pass the sensitive and noise gates to staging, unredacted.
+
+    ``runs`` has the staging columns; entries whose id is already staged
+    are skipped, so a replay adds nothing.
+    """
+    from runlog.schemas import columns_of
+    fresh = (admit(runs).select(*columns_of("staging")).dropDuplicates(["id"])
+             .join(store.table("staging").select("id"), "id", "left_anti"))
+    staged = store.stage("staging", fresh)
+    store.write_rows("staging", staged)
+    return staged

@@ -165,3 +165,40 @@ def test_rotate_and_promote_on_store(spark, store, small):
     outs = store.table("outputs").filter(F.col("invocation_id").isin(list(ids) or ["-"]))
     assert outs.count() == len(with_content)
     assert ST.promote(store, client="ci@runner-pool", now=as_of).count() == 0
+
+
+def test_backfill_then_reextract(spark, store, small):
+    rules = load_tables(spark, small).format_rules
+    n = store.table("diagnostics").count()
+    dry = M.backfill(store, rules, dry_run=True).count()
+    assert store.table("diagnostics").count() == n
+    M.backfill(store, rules)
+    assert store.table("diagnostics").count() == n + dry
+    assert M.backfill(store, rules, dry_run=True).count() == 0 or dry == 0
+    chosen = store.table("diagnostics").select(F.col("invocation_id").alias("id")).distinct().limit(5)
+    chosen = store.stage("chosen", chosen)
+    ids = [r["id"] for r in chosen.collect()]
+    others = store.table("diagnostics").filter(~F.col("invocation_id").isin(ids)).count()
+    M.reextract(store, rules, chosen)
+    after = store.table("diagnostics")
+    assert after.filter(~F.col("invocation_id").isin(ids)).count() == others
+    assert after.select("id").distinct().count() == after.count()
+
+
+def test_ending_kinds(spark):
+    from runlog.operators.feed import ending_outcomes
+    rows = [("a", "completed", 3, None), ("b", "killed", None, 9), ("c", "timeout", None, None),
+            ("d", "orphaned", None, None)]
+    df = spark.createDataFrame(rows, "attempt_id STRING, kind STRING, exit_code INT, signal INT") \
+        .withColumn("completed_at", F.current_timestamp()).withColumn("date", F.current_date())
+    got = {r["attempt_id"]: r for r in ending_outcomes(df).collect()}
+    assert got["a"]["exit_code"] == 3 and got["b"]["signal"] == 9 and got["b"]["exit_code"] is None
+    assert got["c"]["timeout"] is True and "recovery" in got["d"]["metadata"]
+
+
+def test_admit_to_staging_skips_sensitive_and_replays(spark, store, small):
+    from runlog.operators import staging as ST
+    staging = load_tables(spark, small).staging
+    first = ST.admit_to_staging(store, staging).count()
+    assert first == ST.admit(staging).select("id").distinct().count()
+    assert ST.admit_to_staging(store, staging).count() == 0
