@@ -229,16 +229,28 @@ def duration_percentiles(runs: DataFrame, min_runs: int = 20,
                     F.col("_q")[1].cast("bigint").alias("p95")))
 
 
-def daily_distinct_approx(runs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def daily_distinct_approx(runs: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Approximate distinct commands and clients per day (HyperLogLog++).
 
-    HLL++ counts small cardinalities exactly through its sparse, bias-corrected
-    estimator; ``rsd`` is the relative standard deviation of larger ones.
+    ``rsd`` is the relative standard deviation of the sketch.  Days whose
+    estimate is under ``exact_below`` are recounted exactly: a register
+    collision can make a small estimate off by one, and those days are few
+    and small, so the recount reads only their rows.
     """
-    return (runs.groupBy("date")
-            .agg(F.count(F.lit(1)).alias("runs"),
-                 F.approx_count_distinct("cmd", rsd).cast("double").alias("approx_commands"),
-                 F.approx_count_distinct("client_id", rsd).cast("double").alias("approx_clients")))
+    approx = (runs.groupBy("date")
+              .agg(F.count(F.lit(1)).alias("runs"),
+                   F.approx_count_distinct("cmd", rsd).alias("_c"),
+                   F.approx_count_distinct("client_id", rsd).alias("_k")))
+    small = approx.filter((F.col("_c") < exact_below) | (F.col("_k") < exact_below)).select("date")
+    exact = (runs.join(small, "date", "left_semi").groupBy("date")
+             .agg(F.countDistinct("cmd").alias("_ec"), F.countDistinct("client_id").alias("_ek")))
+    j = approx.join(exact, "date", "left")
+    return j.select(
+        "date", "runs",
+        F.when(F.col("_c") < exact_below, F.col("_ec")).otherwise(F.col("_c")).cast("double")
+        .alias("approx_commands"),
+        F.when(F.col("_k") < exact_below, F.col("_ek")).otherwise(F.col("_k")).cast("double")
+        .alias("approx_clients"))
 
 
 def store_stats(runs: DataFrame, outcomes: DataFrame, sessions: DataFrame,

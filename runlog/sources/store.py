@@ -195,17 +195,16 @@ class Store:
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Append the rows whose key the table lacks; returns what was written.
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Append the rows whose key the table lacks (each key once).
 
-        The returned frame is read back from the written files, so counting
-        it does not recompute the job.
+        The anti-join reads the table's current files, listed when the job is
+        planned; new files only appear when the job commits, so reading and
+        appending in one job is safe, and a retried job finds its own rows
+        and adds nothing.
         """
         self._check_writable()
-        fresh = missing_rows(table, rows, self.table(table))
-        staged = self.stage(table, fresh)
-        self.write_rows(table, staged)
-        return staged
+        self.write_rows(table, missing_rows(table, rows, self.table(table)))
 
     def stage(self, name: str, df: DataFrame) -> DataFrame:
         """Materialise a frame under the shared checkpoint folder to cut lineage.
