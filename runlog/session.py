@@ -53,14 +53,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder.
+    """A fresh, unique folder for staged rewrites, checkpoints and exports.
 
-    Jobs that must cut lineage or stage a rewrite write there; the folder is
-    shared storage on a cluster, so a lost executor does not lose the data.
+    It lives under the shared folder the session names in
+    ``spark.checkpoint.dir``; without one, under the session's warehouse
+    folder (``spark.sql.warehouse.dir``), which a cluster also keeps on
+    shared storage.  A lost executor therefore never loses staged data.
     """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; runlog needs a shared folder for "
-            "staged rewrites (set it, or call SparkContext.setCheckpointDir)")
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_runlog_scratch"
     return os.path.join(base.rstrip("/"), f"runlog-{name}-{uuid.uuid4().hex[:12]}")

@@ -35,3 +35,34 @@ CASES = [
 def test_matches_sql(spark, request, folder, name, query, sql):
     path = request.getfixturevalue(folder)
     assert_same(query(spark, path), path, sql)
+
+
+def test_deep_positions_match_window_numbering(spark, small, monkeypatch):
+    """The range-partitioned numbering used for deep positions agrees with a window."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from runlog.operators import runs as R
+    runs = P.invocations(spark, small).select("id", "timestamp")
+    want = {r["id"]: r["p"] for r in runs.withColumn(
+        "p", F.row_number().over(Window.orderBy(*R.recency()))).collect()}
+    got = {r["id"]: r["position"] for r in R.global_positions(runs, R.recency()).collect()}
+    assert got == want
+    monkeypatch.setattr(R, "TOP_K_LIMIT", 5)
+    deep = {r["id"]: r["position"] for r in R.recent_positions(runs, 7, 40).collect()}
+    assert deep == {k: v for k, v in want.items() if 7 <= v <= 40}
+
+
+def test_positions_within_hot_key(spark):
+    """Per-key numbering stays exact when one key holds most rows."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from runlog.operators.staging import positions_within
+    rows = [("hot" if i % 10 else f"k{i % 7}", i, f"id{i:04d}") for i in range(600)]
+    df = spark.createDataFrame(rows, "client_id STRING, started INT, id STRING")
+    order = [F.col("started").desc(), F.col("id").desc()]
+    want = {r["id"]: r["p"] for r in df.withColumn(
+        "p", F.row_number().over(Window.partitionBy("client_id").orderBy(*order))).collect()}
+    got = {r["id"]: r["position"] for r in positions_within(df, "client_id", order).collect()}
+    assert got == want
