@@ -164,3 +164,21 @@ def directory_children(attempts: DataFrame, outputs: DataFrame, diagnostics: Dat
 
 def days_before(day: dt.date, n: int) -> dt.date:
     return day - dt.timedelta(days=n)
+
+
+def new_errors(diagnostics: DataFrame, runs: DataFrame, day, lookback_days: int = 7) -> DataFrame:
+    """Distinct (message, file, line) errors of ``day`` not seen in the days before.
+
+    The counterpart of :func:`resolved_errors`: what broke today.  Returns
+    the triple with today's occurrences and affected runs.
+    """
+    rows = error_rows(diagnostics, runs)
+    key = ["message", "ref_file", "ref_line"]
+    start = days_before(day, lookback_days)
+    today = rows.filter(F.col("run_date") == F.lit(day))
+    before = (rows.filter((F.col("run_date") >= F.lit(start)) & (F.col("run_date") < F.lit(day)))
+              .select(*key).distinct())
+    cond = [today[c].eqNullSafe(before[c]) for c in key]
+    fresh = today.join(before, cond, "left_anti")
+    return fresh.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"),
+                                   F.countDistinct("invocation_id").alias("affected_runs"))

@@ -275,3 +275,23 @@ def store_stats(runs: DataFrame, outcomes: DataFrame, sessions: DataFrame,
             .select("runs", "pending", "outcomes", "sessions", "events", "errors", "warnings",
                     F.col("_last.id").alias("last_run_id"),
                     F.col("_last.timestamp").alias("last_run_at")))
+
+
+def duration_outliers(runs: DataFrame, quantile: float = 0.99, min_runs: int = 20,
+                      accuracy: int = 10_000) -> DataFrame:
+    """Runs slower than the ``quantile`` duration of their own command.
+
+    A per-command sketch (``percentile_approx``) is computed first and
+    joined back on the command, so a hot command costs one sketch, not a
+    sort of all its runs.  Commands with fewer than ``min_runs`` timed runs
+    are skipped.
+    """
+    timed = runs.filter(F.col("duration_ms").isNotNull())
+    limits = (timed.groupBy("cmd")
+              .agg(F.count(F.lit(1)).alias("runs"),
+                   F.percentile_approx("duration_ms", quantile, accuracy).alias("limit_ms"))
+              .filter(F.col("runs") >= min_runs))
+    return (timed.join(limits, "cmd")
+            .filter(F.col("duration_ms") > F.col("limit_ms"))
+            .select("id", "cmd", "timestamp", "duration_ms", "limit_ms",
+                    (F.col("duration_ms") / F.col("limit_ms")).alias("ratio")))

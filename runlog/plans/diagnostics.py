@@ -192,3 +192,22 @@ SELECT DISTINCT 'output' AS kind, id AS child_id, invocation_id, stream AS detai
 WHERE invocation_id IN (SELECT id FROM r)
 UNION ALL
 SELECT 'event', id, invocation_id, severity FROM diagnostics WHERE invocation_id IN (SELECT id FROM r)"""
+
+
+def new_errors(spark: SparkSession, path: str) -> DataFrame:
+    """Errors that appear today and were not seen in the seven days before."""
+    t = load_tables(spark, path)
+    day = today(spark)
+    runs = t.runs_where(dates=(F.col("date") >= F.lit(day - dt.timedelta(days=7)))
+                        & (F.col("date") <= F.lit(day)))
+    return D.new_errors(t.diagnostics, runs, day, 7)
+
+
+NEW_ERRORS_SQL = ERROR_ROWS_SQL + """
+SELECT message, ref_file, ref_line, count(*) AS occurrences,
+       count(DISTINCT invocation_id) AS affected_runs
+FROM er t WHERE run_date = DATE '2024-03-31' AND NOT EXISTS (
+  SELECT 1 FROM er b WHERE b.run_date >= DATE '2024-03-24' AND b.run_date < DATE '2024-03-31'
+    AND b.message IS NOT DISTINCT FROM t.message AND b.ref_file IS NOT DISTINCT FROM t.ref_file
+    AND b.ref_line IS NOT DISTINCT FROM t.ref_line)
+GROUP BY message, ref_file, ref_line"""

@@ -250,3 +250,8 @@ SELECT (SELECT count(*) FROM invocations) AS runs,
        (SELECT count(*) FROM diagnostics WHERE severity = 'warning') AS warnings,
        (SELECT id FROM invocations ORDER BY timestamp DESC, id DESC LIMIT 1) AS last_run_id,
        (SELECT timestamp FROM invocations ORDER BY timestamp DESC, id DESC LIMIT 1) AS last_run_at"""
+
+
+def duration_outliers(spark: SparkSession, path: str) -> DataFrame:
+    """Runs slower than the 99th percentile of their command (hung or regressed builds)."""
+    return A.duration_outliers(_runs(spark, path), 0.99, 20)

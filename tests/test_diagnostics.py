@@ -18,6 +18,7 @@ CASES = [
     ("resolved_errors", P.resolved_errors, P.RESOLVED_ERRORS_SQL),
     ("flaky_tests", P.flaky_tests, P.FLAKY_TESTS_SQL),
     ("scope_directory_children", P.scope_directory_children, P.SCOPE_DIRECTORY_CHILDREN_SQL),
+    ("new_errors", P.new_errors, P.NEW_ERRORS_SQL),
 ]
 
 

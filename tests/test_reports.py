@@ -74,3 +74,23 @@ def test_daily_distinct_approx_close_to_exact(spark, medium):
                 assert approx == true
             else:
                 assert abs(approx - true) <= 0.05 * true
+
+
+def test_duration_outliers_against_exact_bounds(spark, medium):
+    """Every returned run exceeds its command's sketch limit, and the limit
+    lies within one percent of rank of the exact 99th percentile."""
+    runs = P._runs(spark, medium).filter(F.col("duration_ms").isNotNull())
+    per_cmd = {r["cmd"]: sorted(r["d"]) for r in runs.groupBy("cmd")
+               .agg(F.collect_list("duration_ms").alias("d")).collect()}
+    got = P.duration_outliers(spark, medium).collect()
+    assert got
+    for r in got:
+        values = per_cmd[r["cmd"]]
+        n = len(values)
+        lo = max(1, math.floor(0.98 * n))
+        hi = min(n, math.ceil(1.0 * n))
+        assert values[lo - 1] <= r["limit_ms"] <= values[hi - 1]
+        assert r["duration_ms"] > r["limit_ms"]
+    limits = {r["cmd"]: r["limit_ms"] for r in got}
+    for cmd, limit in limits.items():
+        assert sum(1 for v in per_cmd[cmd] if v > limit) == sum(1 for r in got if r["cmd"] == cmd)
