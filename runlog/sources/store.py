@@ -54,11 +54,21 @@ def key_columns(table: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
     return df, keys
 
 
+# Tables whose key fixes the row's date partition (the run's start day), so
+# a key can only ever exist in the same date: key checks join on the date
+# too, which lets Spark prune the existing table to the incoming dates.
+DATE_BOUND_TABLES = ("attempts", "outcomes", "outputs", "diagnostics")
+
+
 def missing_rows(table: str, rows: DataFrame, existing: DataFrame) -> DataFrame:
     """Rows whose key ``existing`` lacks, each key once."""
     rows_k, keys = key_columns(table, rows)
     have_k, _ = key_columns(table, existing)
-    fresh = rows_k.dropDuplicates(keys).join(have_k.select(*keys).distinct(), keys, "left_anti")
+    fresh = rows_k.dropDuplicates(keys)
+    if table in DATE_BOUND_TABLES:
+        dates = [r["date"] for r in fresh.select("date").distinct().collect()]
+        have_k = have_k.filter(F.col("date").isin(dates)) if dates else have_k.limit(0)
+    fresh = fresh.join(have_k.select(*keys).distinct(), keys, "left_anti")
     return fresh.select(*columns_of(table))
 
 
@@ -140,6 +150,10 @@ class Store:
         part = PARTITION_COLUMN.get(table)
         if part == "stored_date":
             out = out.withColumn(part, F.to_date("stored_at"))
+        if part:
+            # Range-partition on (partition, key) so each date is written by
+            # few tasks (few files), while a large date still spreads over many.
+            out = out.repartitionByRange(part, *[k for k in TABLE_KEYS.get(table, ()) if k in out.columns])
         w = out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         if part:
             w = w.partitionBy(part)
