@@ -150,6 +150,7 @@ def promote(store, client: str | None = None, ids: DataFrame | None = None, now=
     store.append("outputs", outputs.drop("content"))
     store.append("outcomes", outcomes)
     store.append("attempts", attempts)
+    store.refresh_touched(attempts)
     remaining = store.stage("staging", store.table("staging").join(plan.select("id"), "id", "left_anti")
                             .select(*columns_of("staging")))
     store.write_rows("staging", remaining, mode="overwrite")

@@ -121,6 +121,8 @@ def apply_delta(target, delta: dict) -> dict:
         staged = target.stage(table, delta[table])
         copied[table] = staged.count()
         target.write_rows(table, staged)
+        if table in ("attempts", "outcomes"):
+            target.refresh_touched(staged)
     return copied
 
 

@@ -45,6 +45,11 @@ TABLE_DDL = {
     "live_runners": "hostname STRING, runner_id STRING",
     "output_chunks": "invocation_id STRING, seq BIGINT, text STRING",
     "format_rules": "seq BIGINT, pattern STRING, format STRING, priority INT",
+    "runs": (
+        "id STRING, session_id STRING, timestamp TIMESTAMP, duration_ms BIGINT, cwd STRING, "
+        "cmd STRING, executable STRING, exit_code INT, status STRING, format_hint STRING, "
+        "client_id STRING, hostname STRING, tag STRING, signal INT, timeout BOOLEAN, "
+        "completed_at TIMESTAMP, metadata MAP<STRING,STRING>, date DATE"),
     "quarantine": (
         "id STRING, session_id STRING, timestamp TIMESTAMP, cmd STRING, "
         "client_id STRING, reason STRING, quarantined_at TIMESTAMP"),

@@ -27,6 +27,7 @@ TIERS = ("recent", "archive")
 # collection rewrites only the days that hold garbage).
 PARTITION_COLUMN = {t: "date" for t in DATED_TABLES}
 PARTITION_COLUMN["blobs"] = "stored_date"
+PARTITION_COLUMN["runs"] = "date"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -132,11 +133,46 @@ class Store:
     def runs(self) -> DataFrame:
         return self.runs_where()
 
+    def has_materialized_runs(self) -> bool:
+        return _has_data(self.spark, self.tier_path("runs"))
+
     def runs_where(self, where=None, dates=None) -> DataFrame:
-        """The invocations view; predicates are pushed below deduplication."""
+        """The invocations view; predicates are pushed below deduplication.
+
+        When the store keeps the view materialized (see :meth:`refresh_runs`)
+        it is read from there: one scan, pruned by date, with no shuffle.
+        """
+        if self.has_materialized_runs():
+            df = self.read_tier("runs", "recent")
+            for cond in (where, dates):
+                if cond is not None:
+                    df = df.filter(cond)
+            return df
         from runlog.operators.runs import invocations
         return invocations(self.table("attempts"), self.table("outcomes"), where, dates)
 
+    def refresh_runs(self, dates: list | None = None) -> None:
+        """Materialize the invocations view, for all dates or only ``dates``.
+
+        Writers call this for the dates they touched (an outcome's date is
+        its attempt's date), so a late outcome refreshes its run's day.
+        """
+        from pyspark.sql import functions as F
+        from runlog.operators.runs import invocations
+        cond = F.col("date").isin(dates) if dates is not None else None
+        if dates is not None and not dates:
+            return
+        view = invocations(self.table("attempts"), self.table("outcomes"), dates=cond)
+        staged = self.stage("runs", view)
+        self.replace_partitions("runs", staged)
+
+    def refresh_touched(self, rows: DataFrame) -> None:
+        """Refresh the materialized view for the dates present in ``rows``, if kept."""
+        if not self.has_materialized_runs():
+            return
+        dates = [r["date"] for r in rows.select("date").distinct().collect()]
+        self.refresh_runs(dates)
+
     # ----------------------------------------------------------- writes --
     def _check_writable(self):
         if self.read_only:

@@ -202,3 +202,37 @@ def test_admit_to_staging_skips_sensitive_and_replays(spark, store, small):
     first = ST.admit_to_staging(store, staging).count()
     assert first == ST.admit(staging).select("id").distinct().count()
     assert ST.admit_to_staging(store, staging).count() == 0
+
+
+def test_materialized_runs_follow_writes(spark, store, small):
+    """The materialized view equals the computed one, before and after writes."""
+    def computed():
+        from runlog.operators.runs import invocations
+        return invocations(store.table("attempts"), store.table("outcomes"))
+
+    def key(df):
+        return sorted((r["id"], r["status"], r["exit_code"], r["tag"]) for r in df.collect())
+
+    store.refresh_runs()
+    assert store.has_materialized_runs()
+    assert key(store.runs) == key(computed())
+    live = load_tables(spark, small).live_runners
+    M.recover_orphans(store, live, dt.datetime(2024, 3, 31, 23, 59, 59))
+    target = store.table("attempts").filter(F.col("cmd") == "make test").select("id").limit(2)
+    M.set_tags(store, target.withColumn("tag", F.lit("nightly")))
+    assert key(store.runs) == key(computed())
+    day = dt.date(2024, 3, 31)
+    assert key(store.runs_where(dates=F.col("date") == F.lit(day))) == \
+        key(computed().filter(F.col("date") == F.lit(day)))
+
+
+def test_expiry_drops_materialized_runs(spark, store):
+    store.refresh_runs()
+    cutoff = dt.date(2024, 3, 17)
+    M.archive_table(store, "attempts", cutoff)
+    M.archive_table(store, "outcomes", cutoff)
+    old = dt.date(2024, 1, 31)
+    M.expire_table(store, "attempts", old)
+    M.expire_table(store, "outcomes", old)
+    assert store.runs.filter(F.col("date") <= F.lit(old)).count() == 0
+    assert store.runs.count() == store.table("attempts").select("id").distinct().count()
