@@ -258,6 +258,9 @@ def recent_positions(runs: DataFrame, first: int, last: int) -> DataFrame:
         w = Window.orderBy(*recency())
         return (top.withColumn("position", F.row_number().over(w))
                 .filter(F.col("position") >= first))
+    if runs.count() < first:
+        # Past the end of history: answered by one count, no sort.
+        return runs.limit(0).withColumn("position", F.lit(None).cast("int"))
     ranked = global_positions(runs, recency())
     return ranked.filter((F.col("position") >= first) & (F.col("position") <= last))
 

@@ -265,17 +265,24 @@ NTH_PARAMS = [0, 1, 5, 100_000_000]
 
 
 def nth_recent(spark: SparkSession, path: str) -> DataFrame:
-    """The single n-th newest run for several n; NULL past the end of history."""
-    runs = _runs(spark, path)
-    parts = []
-    for n in NTH_PARAMS:
-        hit = R.nth_recent(runs, n).select(F.lit(n).alias("n"), "id")
-        parts.append(hit)
-    found = parts[0]
-    for p in parts[1:]:
-        found = found.unionByName(p)
+    """The single n-th newest run for several n; NULL past the end of history.
+
+    Positions within the top-k bound share one top-k; deeper ones are ranked
+    separately (or answered by a count when history is shorter).
+    """
+    runs = _runs(spark, path).select("id", "timestamp")
     wanted = spark.createDataFrame([(n,) for n in NTH_PARAMS], "n INT")
-    return wanted.join(found, "n", "left").select(F.col("n").cast("int"), "id")
+    positions = {n: max(n, 1) for n in NTH_PARAMS}
+    shallow = [p for p in positions.values() if p <= R.TOP_K_LIMIT]
+    found = None
+    if shallow:
+        top = R.recent_positions(runs, 1, max(shallow))
+        found = top.select(F.col("position").alias("_pos"), "id")
+    for p in sorted({p for p in positions.values() if p > R.TOP_K_LIMIT}):
+        deep = R.recent_positions(runs, p, p).select(F.col("position").alias("_pos"), "id")
+        found = deep if found is None else found.unionByName(deep)
+    pos = wanted.withColumn("_pos", F.greatest(F.col("n"), F.lit(1)))
+    return pos.join(found, "_pos", "left").select(F.col("n").cast("int"), "id")
 
 
 NTH_RECENT_SQL = INVOCATIONS_SQL + """,
