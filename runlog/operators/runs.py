@@ -58,7 +58,7 @@ def chosen_outcomes(outcomes: DataFrame) -> DataFrame:
 
 
 def invocations(attempts: DataFrame, outcomes: DataFrame, where: Column | None = None,
-                dates: Column | None = None) -> DataFrame:
+                dates: Column | None = None, outcomes_share_dates: bool = False) -> DataFrame:
     """One row per run, its start joined to its chosen end.
 
     ``status`` is ``pending`` without an outcome, ``orphaned`` when the
@@ -70,14 +70,16 @@ def invocations(attempts: DataFrame, outcomes: DataFrame, where: Column | None =
     ``where`` is a predicate on attempt columns and ``dates`` one on ``date``
     alone.  Rows sharing an attempt id are whole copies, so both are applied
     before deduplication, where they reach the Parquet scan (row-group
-    skipping, and partition pruning in a store).  ``dates`` also prunes
-    outcomes, whose ``date`` is always their attempt's date.
+    skipping, and partition pruning in a store).  With
+    ``outcomes_share_dates`` (true in a runlog store, whose writers date an
+    outcome by its attempt) ``dates`` prunes outcomes as well.
     """
     if where is not None:
         attempts = attempts.filter(where)
     if dates is not None:
         attempts = attempts.filter(dates)
-        outcomes = outcomes.filter(dates)
+        if outcomes_share_dates:
+            outcomes = outcomes.filter(dates)
     a = distinct_attempts(attempts).alias("a")
     o = chosen_outcomes(outcomes).alias("o")
     joined = a.join(o, F.col("a.id") == F.col("o.attempt_id"), "left")

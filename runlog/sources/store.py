@@ -149,7 +149,8 @@ class Store:
                     df = df.filter(cond)
             return df
         from runlog.operators.runs import invocations
-        return invocations(self.table("attempts"), self.table("outcomes"), where, dates)
+        return invocations(self.table("attempts"), self.table("outcomes"), where, dates,
+                           outcomes_share_dates=True)
 
     def refresh_runs(self, dates: list | None = None) -> None:
         """Materialize the invocations view, for all dates or only ``dates``.
@@ -162,7 +163,8 @@ class Store:
         cond = F.col("date").isin(dates) if dates is not None else None
         if dates is not None and not dates:
             return
-        view = invocations(self.table("attempts"), self.table("outcomes"), dates=cond)
+        view = invocations(self.table("attempts"), self.table("outcomes"), dates=cond,
+                           outcomes_share_dates=True)
         staged = self.stage("runs", view)
         self.replace_partitions("runs", staged)
 
