@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlog.functions.metadata import json_text
-from runlog.operators.runs import recency, top_by
+from runlog.operators.runs import top_by
 
 
 def count_if(cond: Column) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlog.functions.metadata import json_text, scrub_url
+from runlog.functions.metadata import scrub_url
 from runlog.operators import runs as R
 from runlog.operators import sessions as S
 from runlog.plans.params import today
