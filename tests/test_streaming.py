@@ -57,3 +57,32 @@ def test_run_status_matches_python(spark, request, folder):
              if i not in best and ts + dt.timedelta(hours=25) < w}
     got = {tuple(r) for r in P.stream_run_status(spark, path).collect()}
     assert got == want
+
+
+def test_late_stream_of_admitted_run_is_stored(spark):
+    """A stream that lands after its run was admitted still becomes an output."""
+    import tempfile
+
+    from runlog.schemas import schema_of
+    from runlog.sources.store import Store
+    from runlog.streaming import jobs as J
+
+    root = tempfile.mkdtemp(prefix="runlog-late-")
+    store = Store(spark, f"{root}/store")
+    landing = f"{root}/landing"
+    # A made-up run and its output, delivered in two steps.
+    feed = spark.createDataFrame(
+        [("r1", "s1", dt.datetime(2024, 3, 30, 10, 0), 1200, "/w", "make", None, "pid:1", 0,
+          "completed", None, "u@h", "h", "u", None, None, None)], schema_of("run_feed"))
+    feed.write.parquet(f"{landing}/run_feed/epoch=0")
+    when = dt.datetime(2024, 3, 31)
+    J.flush_ingest(store, landing, now=when)
+    assert store.table("attempts").count() == 1
+    assert store.table("outputs").count() == 0
+    streams = spark.createDataFrame([("r1", "stdout", bytearray(b"done\n"))], schema_of("feed_streams"))
+    streams.write.parquet(f"{landing}/feed_streams/epoch=0")
+    J.ingest_landed(store, landing, now=when, ready_only=True)
+    assert store.table("attempts").count() == 1
+    assert [r["stream"] for r in store.table("outputs").collect()] == ["stdout"]
+    J.ingest_landed(store, landing, now=when, ready_only=True)
+    assert store.table("outputs").count() == 1
