@@ -175,10 +175,12 @@ def new_errors(diagnostics: DataFrame, runs: DataFrame, day, lookback_days: int
     rows = error_rows(diagnostics, runs)
     key = ["message", "ref_file", "ref_line"]
     start = days_before(day, lookback_days)
-    today = rows.filter(F.col("run_date") == F.lit(day))
+    # Aggregate today's rows per triple first, so a hot message reaches the
+    # anti-join as one row, not as all of its occurrences.
+    today = (rows.filter(F.col("run_date") == F.lit(day)).groupBy(*key)
+             .agg(F.count(F.lit(1)).alias("occurrences"),
+                  F.countDistinct("invocation_id").alias("affected_runs")))
     before = (rows.filter((F.col("run_date") >= F.lit(start)) & (F.col("run_date") < F.lit(day)))
               .select(*key).distinct())
     cond = [today[c].eqNullSafe(before[c]) for c in key]
-    fresh = today.join(before, cond, "left_anti")
-    return fresh.groupBy(*key).agg(F.count(F.lit(1)).alias("occurrences"),
-                                   F.countDistinct("invocation_id").alias("affected_runs"))
+    return today.join(before, cond, "left_anti")
