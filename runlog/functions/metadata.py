@@ -45,9 +45,22 @@ def is_recovered(metadata: Column) -> Column:
     return has_key(metadata, RECOVERY_KEY)
 
 
-def typed_namespace(metadata: Column, key: str, ddl: str) -> Column:
-    """Parse a namespace into a struct; fields of the wrong JSON type are NULL."""
-    return F.from_json(namespace(metadata, key), ddl, {"mode": "PERMISSIVE"})
+def _json_field(metadata: Column, key: str, name: str) -> Column:
+    text = F.try_element_at(metadata, F.lit(key))
+    return F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
+
+
+def json_string(metadata: Column, key: str, name: str) -> Column:
+    """A top-level JSON field of a namespace when it is a string; NULL for
+    other JSON types, a missing field or key, and a NULL map."""
+    v = _json_field(metadata, key, name)
+    return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
+
+
+def json_bool(metadata: Column, key: str, name: str) -> Column:
+    """A top-level JSON field of a namespace when it is a boolean, else NULL."""
+    v = _json_field(metadata, key, name)
+    return F.when(F.schema_of_variant(v) == "BOOLEAN", v.cast("boolean"))
 
 
 def scrub_url(url: Column) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from runlog.operators.reports import count_if
 from runlog.operators.runs import distinct_attempts, distinct_outputs, recency, under_directory
+from runlog.functions.utc import utc_day_start
 
 EVENT_LISTING = ["id", "invocation_id", "severity", "message", "ref_file", "ref_line", "date"]
 
@@ -94,7 +95,7 @@ def error_frequency(diagnostics: DataFrame, runs: DataFrame, since, k: int = 10)
 def errors_vs_duration(diagnostics: DataFrame, runs: DataFrame, prefix: str = "make") -> DataFrame:
     """Per day: mean run duration weighted by error rows, and distinct error messages."""
     rows = error_rows(diagnostics, runs).filter(F.col("cmd").startswith(prefix))
-    return (rows.withColumn("day", F.date_trunc("day", F.col("timestamp")))
+    return (rows.withColumn("day", utc_day_start(F.col("timestamp")))
             .groupBy("day").agg(F.avg("duration_ms").alias("avg_duration"),
                                 F.countDistinct("message").alias("error_count")))
 

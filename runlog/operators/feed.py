@@ -16,6 +16,7 @@ from pyspark.sql.types import MapType
 from runlog.functions import privacy as PV
 from runlog.functions import text as T
 from runlog.functions.metadata import ci_provider, ci_run_ref
+from runlog.functions.utc import utc_date, utc_lit
 
 STANDARD_STREAMS = ("stdout", "stderr", "combined")
 
@@ -63,7 +64,7 @@ def valid_feed(feed: DataFrame) -> DataFrame:
 def quarantine_rows(feed: DataFrame, at) -> DataFrame:
     """Rejected records shaped for the store's quarantine table."""
     return validate_feed(feed).select("id", "session_id", "timestamp", "cmd", "client_id",
-                                      "reason", F.lit(at).cast("timestamp").alias("quarantined_at"))
+                                      "reason", utc_lit(at).alias("quarantined_at"))
 
 
 def add_millis(ts: Column, millis: Column) -> Column:
@@ -79,7 +80,7 @@ def to_attempts(runs: DataFrame, cmd: Column | None = None,
         "session_id", "tag", F.col("client_id").alias("source_client"),
         F.col("runner_id").alias("machine_id"), "hostname",
         (executable if executable is not None else F.col("executable")).alias("executable"),
-        "format_hint", "metadata", F.to_date("timestamp").alias("date"))
+        "format_hint", "metadata", utc_date(F.col("timestamp")).alias("date"))
 
 
 def to_outcomes(runs: DataFrame) -> DataFrame:
@@ -97,7 +98,7 @@ def to_outcomes(runs: DataFrame) -> DataFrame:
         "duration_ms", F.lit(None).cast("int").alias("signal"),
         F.lit(None).cast("boolean").alias("timeout"),
         F.lit(None).cast("map<string,string>").alias("metadata"),
-        F.to_date("timestamp").alias("date"))
+        utc_date(F.col("timestamp")).alias("date"))
 
 
 def split_invocations(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -156,7 +157,7 @@ def prepare_outputs(streams: DataFrame, runs: DataFrame) -> DataFrame:
     ``content`` column so the caller can add new payloads to the blob pool.
     """
     days = runs.groupBy(F.col("id").alias("invocation_id")).agg(
-        F.min(F.to_date("timestamp")).alias("date"))
+        F.min(utc_date(F.col("timestamp"))).alias("date"))
     s = (streams.filter(F.col("stream").isin(*STANDARD_STREAMS))
          .withColumn("content_hash", T.sha256_hex(F.col("content")))
          .dropDuplicates(["invocation_id", "stream", "content_hash"])
@@ -177,7 +178,7 @@ def new_blobs(prepared: DataFrame, pool: DataFrame, stored_at) -> DataFrame:
     return (prepared.filter(F.col("storage_type") == "blob")
             .select("content_hash", "content").dropDuplicates(["content_hash"])
             .join(pool.select("content_hash"), "content_hash", "left_anti")
-            .withColumn("stored_at", F.lit(stored_at).cast("timestamp")))
+            .withColumn("stored_at", utc_lit(stored_at)))
 
 
 def admitted_runs(feed: DataFrame, streams: DataFrame, stored_ids: DataFrame) -> DataFrame:
@@ -203,7 +204,7 @@ def session_registrations(runs: DataFrame) -> DataFrame:
             .select("session_id", F.col("s.client_id").alias("client_id"),
                     F.lit("runner").alias("invoker"), F.lit(0).alias("invoker_pid"),
                     F.lit("cli").alias("invoker_type"), F.col("s.timestamp").alias("registered_at"),
-                    F.col("s.cwd").alias("cwd"), F.to_date("s.timestamp").alias("date")))
+                    F.col("s.cwd").alias("cwd"), utc_date(F.col("s.timestamp")).alias("date")))
 
 
 def admission_summary(runs: DataFrame, prepared: DataFrame) -> DataFrame:

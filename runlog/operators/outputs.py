@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlog.functions import text as T
+from runlog.functions.utc import utc_lit
 from runlog.operators.runs import distinct_attempts, distinct_outputs, top_by
 
 OUTPUT_KEYS = ["id", "invocation_id", "stream", "content_hash", "byte_length", "storage_type",
@@ -252,7 +253,7 @@ def verify_blobs(blobs: DataFrame, outputs: DataFrame) -> DataFrame:
 def garbage_blobs(blobs: DataFrame, outputs: DataFrame, stored_before) -> DataFrame:
     """Pooled payloads no output references and stored before ``stored_before``."""
     refs = outputs.select("content_hash")
-    return (blobs.filter(F.col("stored_at") < F.lit(stored_before))
+    return (blobs.filter(F.col("stored_at") < utc_lit(stored_before))
             .join(refs, "content_hash", "left_anti")
             .select("content_hash", F.octet_length("content").cast("bigint").alias("byte_length"),
                     "stored_at"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlog.functions.metadata import json_text
+from runlog.functions.utc import utc_hour, utc_is_weekend
 from runlog.operators.runs import top_by
 
 
@@ -117,7 +118,7 @@ def project_activity(runs: DataFrame, min_commands: int = 10) -> DataFrame:
 
 def hourly_activity(runs: DataFrame) -> DataFrame:
     """Runs and failures per UTC hour of day."""
-    return (runs.withColumn("hour", F.hour("timestamp").cast("int")).groupBy("hour")
+    return (runs.withColumn("hour", utc_hour(F.col("timestamp"))).groupBy("hour")
             .agg(F.count(F.lit(1)).alias("commands"),
                  count_if(F.col("exit_code") != 0).alias("failures")))
 
@@ -125,9 +126,9 @@ def hourly_activity(runs: DataFrame) -> DataFrame:
 def weekend_activity(runs: DataFrame) -> DataFrame:
     """Run count and rounded mean duration, weekend against weekday.
 
-    Spark numbers days of the week from Sunday = 1 to Saturday = 7.
+    The weekday is the UTC one, whatever the session time zone.
     """
-    day_type = F.when(F.dayofweek("timestamp").isin(1, 7), F.lit("Weekend")).otherwise(F.lit("Weekday"))
+    day_type = F.when(utc_is_weekend(F.col("timestamp")), F.lit("Weekend")).otherwise(F.lit("Weekday"))
     return (runs.withColumn("day_type", day_type).groupBy("day_type")
             .agg(F.count(F.lit(1)).alias("commands"),
                  mean_rounded(F.col("duration_ms")).alias("avg_duration")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from runlog.functions import privacy as PV
 from runlog.functions import text as T
+from runlog.functions.utc import utc_date, utc_instant, utc_lit
 from runlog.operators.feed import output_id
 
 
@@ -62,13 +63,13 @@ def rotation(staging: DataFrame, as_of, max_entries: int = MAX_ENTRIES,
     per-task group limit before the shuffle), so the running byte sum only
     ever sees ``max_entries`` rows per client.
     """
-    cutoff = (as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))) - max_age
+    cutoff = utc_instant(as_of) - max_age
     w = Window.partitionBy("client_id").orderBy(*newest_first())
     top = staging.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= max_entries)
     running = F.sum(F.coalesce(F.col("output_size"), F.lit(0))).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (top.withColumn("_bytes", running)
-            .filter((F.col("_bytes") <= max_bytes) & (F.col("started_at") > F.lit(cutoff)))
+            .filter((F.col("_bytes") <= max_bytes) & (F.col("started_at") > utc_lit(cutoff)))
             .drop("_bytes"))
 
 
@@ -98,13 +99,13 @@ def promoted_records(plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.col("client_id").alias("source_client"), F.lit(None).cast("string").alias("machine_id"),
         F.lit(None).cast("string").alias("hostname"), PV.executable(F.col("cmd")).alias("executable"),
         F.lit(None).cast("string").alias("format_hint"),
-        F.lit(None).cast("map<string,string>").alias("metadata"), F.to_date("timestamp").alias("date"))
+        F.lit(None).cast("map<string,string>").alias("metadata"), utc_date(F.col("timestamp")).alias("date"))
     outcomes = plan.filter(F.col("completed_at").isNotNull() | F.col("exit_code").isNotNull()).select(
         F.col("id").alias("attempt_id"),
         F.coalesce(F.col("completed_at"), F.col("timestamp")).alias("completed_at"), "exit_code",
         "duration_ms", F.lit(None).cast("int").alias("signal"),
         F.lit(None).cast("boolean").alias("timeout"),
-        F.lit(None).cast("map<string,string>").alias("metadata"), F.to_date("timestamp").alias("date"))
+        F.lit(None).cast("map<string,string>").alias("metadata"), utc_date(F.col("timestamp")).alias("date"))
     stdout = plan.filter(F.col("content").isNotNull()).withColumn(
         "content_hash", T.sha256_hex(F.col("content")))
     inline = F.octet_length("content") < T.INLINE_LIMIT
@@ -115,7 +116,7 @@ def promoted_records(plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.when(inline, "inline").otherwise("blob").alias("storage_type"),
         F.when(inline, T.inline_ref(F.col("content"))).otherwise(T.blob_ref(F.col("content_hash")))
          .alias("storage_ref"),
-        F.lit(None).cast("string").alias("content_type"), F.to_date("timestamp").alias("date"),
+        F.lit(None).cast("string").alias("content_type"), utc_date(F.col("timestamp")).alias("date"),
         "content")
     return attempts, outcomes, outputs
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import MapType
 from runlog.functions.metadata import is_recovered
 from runlog.operators.runs import invocations
 from runlog.schemas import TABLE_KEYS, columns_of
+from runlog.functions.utc import utc_lit
 
 SYNC_TABLES = ("attempts", "outcomes", "outputs", "diagnostics", "shell_sessions")
 # Column of each child table that names its parent attempt.
@@ -142,7 +143,7 @@ def pull(remote, cache, client: str | None = None, since=None) -> dict:
         sf = sf & (F.col("client_id") == F.lit(client))
     if since is not None:
         af = af & (F.col("date") >= F.lit(since))
-        sf = sf & (F.col("registered_at") >= F.lit(since).cast("timestamp"))
+        sf = sf & (F.col("registered_at") >= utc_lit(since))
     return apply_delta(cache, sync_delta(remote, cache, af, sf))
 
 

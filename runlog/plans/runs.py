@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlog.functions.metadata import scrub_url
+from runlog.functions.metadata import json_bool, json_string, scrub_url
 from runlog.operators import runs as R
 from runlog.operators import sessions as S
 from runlog.plans.params import today
@@ -65,10 +65,6 @@ def merge_metadata(spark: SparkSession, path: str) -> DataFrame:
 
 MERGE_METADATA_SQL = INVOCATIONS_SQL + "SELECT id, metadata FROM invocations"
 
-VCS_FIELDS = "branch STRING, commit STRING, dirty BOOLEAN, remote STRING"
-CI_FIELDS = "provider STRING, run_id STRING, workflow STRING"
-
-
 def typed_metadata(spark: SparkSession, path: str) -> DataFrame:
     """The ``vcs`` and ``ci`` namespaces of each run as typed fields.
 
@@ -77,33 +73,16 @@ def typed_metadata(spark: SparkSession, path: str) -> DataFrame:
     m = F.col("metadata")
     return _runs(spark, path).select(
         "id",
-        _json_string(m, "vcs", "branch").alias("vcs_branch"),
-        _json_string(m, "vcs", "commit").alias("vcs_commit"),
-        _json_bool(m, "vcs", "dirty").alias("vcs_dirty"),
-        _json_string(m, "vcs", "remote").alias("vcs_remote"),
-        _json_string(m, "ci", "provider").alias("ci_provider"),
-        _json_string(m, "ci", "run_id").alias("ci_run_id"),
-        _json_string(m, "ci", "workflow").alias("ci_workflow"),
+        json_string(m, "vcs", "branch").alias("vcs_branch"),
+        json_string(m, "vcs", "commit").alias("vcs_commit"),
+        json_bool(m, "vcs", "dirty").alias("vcs_dirty"),
+        json_string(m, "vcs", "remote").alias("vcs_remote"),
+        json_string(m, "ci", "provider").alias("ci_provider"),
+        json_string(m, "ci", "run_id").alias("ci_run_id"),
+        json_string(m, "ci", "workflow").alias("ci_workflow"),
     )
 
 
-def _variant_field(metadata, key, name):
-    text = F.try_element_at(metadata, F.lit(key))
-    return F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant")
-
-
-def _json_string(metadata, key, name):
-    """A JSON field that is a string; NULL for other JSON types."""
-    v = _variant_field(metadata, key, name)
-    return F.when(F.schema_of_variant(v) == "STRING", v.cast("string"))
-
-
-def _json_bool(metadata, key, name):
-    """A JSON field that is a boolean; NULL for other JSON types."""
-    v = _variant_field(metadata, key, name)
-    return F.when(F.schema_of_variant(v) == "BOOLEAN", v.cast("boolean"))
-
-
 TYPED_METADATA_SQL = INVOCATIONS_SQL + """
 SELECT id,
   CASE WHEN json_type(metadata['vcs'], '$.branch') = 'VARCHAR' THEN json_extract_string(metadata['vcs'], '$.branch') END AS vcs_branch,
@@ -357,7 +336,7 @@ GROUP BY s.session_id, s.client_id, s.registered_at"""
 def scrub_remote_urls(spark: SparkSession, path: str) -> DataFrame:
     """Repository URLs from run metadata with embedded credentials removed."""
     attempts = R.distinct_attempts(load_tables(spark, path).attempts)
-    remote = _json_string(F.col("metadata"), "vcs", "remote")
+    remote = json_string(F.col("metadata"), "vcs", "remote")
     return (attempts.select("id", remote.alias("remote"))
             .filter(F.col("remote").isNotNull())
             .withColumn("clean", scrub_url(F.col("remote"))))

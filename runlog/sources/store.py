@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlog.functions.metadata import is_recovered
+from runlog.functions.utc import utc_date
 from runlog.schemas import DATED_TABLES, TABLE_DDL, TABLE_KEYS, columns_of, schema_of
 
 TIERS = ("recent", "archive")
@@ -187,7 +188,7 @@ class Store:
         out = rows.select(*columns_of(table))
         part = PARTITION_COLUMN.get(table)
         if part == "stored_date":
-            out = out.withColumn(part, F.to_date("stored_at"))
+            out = out.withColumn(part, utc_date(F.col("stored_at")))
         if part:
             # Range-partition on (partition, key) so each date is written by
             # few tasks (few files), while a large date still spreads over many.
@@ -208,7 +209,7 @@ class Store:
         part = PARTITION_COLUMN[table]
         out = rows.select(*columns_of(table))
         if part == "stored_date":
-            out = out.withColumn(part, F.to_date("stored_at"))
+            out = out.withColumn(part, utc_date(F.col("stored_at")))
         if files_per_partition:
             out = out.repartitionByRange(files_per_partition, part)
         self.write_rows_raw(table, out, tier)
