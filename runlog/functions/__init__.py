@@ -1,0 +1 @@
+"""Column expressions: globs, privacy rules, payload text, metadata and UTC fields."""

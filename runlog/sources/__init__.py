@@ -1,0 +1 @@
+"""Reading and writing runlog tables: snapshot folders, the tiered store, files."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: follow output, run status, continuous ingestion."""
