@@ -84,9 +84,17 @@ def _keyed(table: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def rows_target_lacks(table: str, rows: DataFrame, target_rows: DataFrame) -> DataFrame:
-    """Distinct rows whose key the target lacks (identical rows once)."""
+    """Distinct rows whose key the target lacks (identical rows once).
+
+    For tables whose key fixes the date partition, only the target's dates
+    present in ``rows`` are read.
+    """
+    from runlog.sources.store import DATE_BOUND_TABLES
     rk, keys = _keyed(table, distinct_full_rows(rows))
     tk, _ = _keyed(table, target_rows)
+    if table in DATE_BOUND_TABLES:
+        dates = [r["date"] for r in rows.select("date").distinct().collect()]
+        tk = tk.filter(F.col("date").isin(dates)) if dates else tk.limit(0)
     return rk.join(tk.select(*keys).distinct(), keys, "left_anti").select(*columns_of(table))
 
 
