@@ -236,3 +236,28 @@ def test_expiry_drops_materialized_runs(spark, store):
     M.expire_table(store, "outcomes", old)
     assert store.runs.filter(F.col("date") <= F.lit(old)).count() == 0
     assert store.runs.count() == store.table("attempts").select("id").distinct().count()
+
+
+def test_compaction_plan_thresholds(spark):
+    """A date with 60 small files is due for compaction; one with 5 is not."""
+    root = tempfile.mkdtemp(prefix="runlog-plan-")
+    s = Store(spark, root)
+    rows = [(f"a{i:03d}", dt.datetime(2024, 3, 1, 0, i % 60), "make", "/w", "s", None, "u@h", None,
+             "h", None, None, None, dt.date(2024, 3, 1) if i < 120 else dt.date(2024, 3, 2))
+            for i in range(130)]
+    df = spark.createDataFrame(rows, "id STRING, timestamp TIMESTAMP, cmd STRING, cwd STRING, "
+                               "session_id STRING, tag STRING, source_client STRING, "
+                               "machine_id STRING, hostname STRING, executable STRING, "
+                               "format_hint STRING, metadata MAP<STRING,STRING>, date DATE")
+    (df.filter(F.col("date") == dt.date(2024, 3, 1)).repartition(60).write.partitionBy("date")
+     .parquet(s.tier_path("attempts")))
+    (df.filter(F.col("date") == dt.date(2024, 3, 2)).repartition(5).write.mode("append")
+     .partitionBy("date").parquet(s.tier_path("attempts")))
+    plan = {r["date"]: (r["files"], r["compact"]) for r in
+            M.compaction_plan(s, ["attempts"]).filter("tier = 'recent'").collect()}
+    assert plan[dt.date(2024, 3, 1)] == (60, True)
+    assert plan[dt.date(2024, 3, 2)] == (5, False)
+    M.compact_table(s, "attempts")
+    after = {r["date"]: r["files"] for r in M.compaction_plan(s, ["attempts"]).collect()}
+    assert after == {dt.date(2024, 3, 1): 1, dt.date(2024, 3, 2): 1}
+    assert s.table("attempts").count() == 130
