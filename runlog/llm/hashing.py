@@ -17,12 +17,14 @@ U64 = np.uint64
 PIECE = 1 << 19
 
 _rng = np.random.default_rng(20240331)
-_BYTES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | U64(1)
-_BYTES[65:91] = _BYTES[97:123]
+#: A number for each byte; in _FOLDED, A-Z have those of a-z.
+BYTES = _rng.integers(1, 2**63, 256, dtype=np.uint64) | U64(1)
+_FOLDED = BYTES.copy()
+_FOLDED[65:91] = BYTES[97:123]
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
-_BASE = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_BASE, -1, 2**64)
+BASE = 0x9E3779B97F4A7C15 | 1
+INVERSE = pow(BASE, -1, 2**64)
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -73,9 +75,9 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
         to = max(at + 1, int(np.searchsorted(end, first[at] + PIECE, "right")))
         lo, hi = first[at], end[to - 1]
         sums = np.zeros(hi - lo + 1, np.uint64)
-        np.cumsum(_BYTES[data[lo:hi]] * powers(_BASE, hi - lo), out=sums[1:])
+        np.cumsum(_FOLDED[data[lo:hi]] * powers(BASE, hi - lo), out=sums[1:])
         a, b = first[at:to] - lo, end[at:to] - lo
-        hashes[at:to] = mix((sums[b] - sums[a]) * powers(_INVERSE, hi - lo)[a] + (b - a).astype(np.uint64))
+        hashes[at:to] = mix((sums[b] - sums[a]) * powers(INVERSE, hi - lo)[a] + (b - a).astype(np.uint64))
         at = to
     return hashes, first, end, np.searchsorted(first, offsets)
 
@@ -100,3 +102,11 @@ def shingle_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
             yield ngrams(hashes[a:b], b - a) ^ U64(b - a)
         else:
             yield np.zeros(0, np.uint64)
+
+
+def least_in_windows(hashes: np.ndarray, window: int) -> np.ndarray:
+    """Positions that hold the smallest hash of some `window` neighbours; equal runs of neighbours choose alike."""
+    if len(hashes) < window:
+        return np.zeros(0, np.int64)
+    views = np.lib.stride_tricks.sliding_window_view(hashes, window)
+    return np.unique(np.arange(len(views)) + views.argmin(axis=1))

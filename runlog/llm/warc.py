@@ -27,11 +27,11 @@ def digest(state) -> str:
     return b32encode(state.digest()).decode()
 
 
-def chunked(payload: bytes) -> Iterator[bytes]:
-    """Pieces of at most CHUNK bytes (one at least), none of which holds the start line of a record."""
+def chunked(payload: bytes, size: int) -> Iterator[bytes]:
+    """Pieces of at most `size` bytes (one at least), none of which holds the start line of a record."""
     mark, at, view = START.encode(), 0, memoryview(payload)
     while True:
-        end = at + CHUNK
+        end = at + size
         inside = payload.find(mark, at, end)
         end = inside + 4 if inside >= 0 else end
         yield view[at:end]
@@ -53,7 +53,7 @@ def batches_of(rows: Iterator[tuple], schema: pa.Schema, size) -> Iterator[pa.Re
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
-def records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str, copy: str) -> Iterator[bytes]:
+def records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str, copy: str, chunk_bytes: int) -> Iterator[bytes]:
     """The records of one page: a revisit, a response, or a response and its continuations.
 
     Every chunk carries the SHA-1 of the payload up to its end, so that a reader can
@@ -69,7 +69,7 @@ def records(page_id: int | None, url: str | None, payload: bytes, refers_to: int
                f"X-Payload-Length: {len(payload)}\r\nContent-Length: 0\r\n\r\n\r\n").encode()
         return
     done = 0
-    for number, chunk in enumerate(chunked(payload), 1):
+    for number, chunk in enumerate(chunked(payload, chunk_bytes), 1):
         state.update(chunk)
         done += len(chunk)
         last, head = done == len(payload), b"" if number > 1 else RESPONSE
@@ -85,7 +85,7 @@ def records(page_id: int | None, url: str | None, payload: bytes, refers_to: int
 
 
 def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url: str = "url", html: str = "html",
-                  least_bytes: int = 0, date: str = "2024-01-01T00:00:00Z") -> None:
+                  least_bytes: int = 0, chunk_bytes: int = CHUNK, date: str = "2024-01-01T00:00:00Z") -> None:
     """Write one WARC record per page, payload the html in UTF-8, to a new folder.
 
     Of pages with equal payloads of at least least_bytes, the one with the largest
@@ -106,7 +106,7 @@ def write_archive(pages: DataFrame, folder: str, page_id: str = "page_id", url:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         rows = (tuple(v.as_py() for v in row) for b in batches for row in zip(*b.columns))
-        found = ((r,) for k, (page, url, payload, to) in enumerate(rows) for r in records(page, url, payload, to, date, f"{task}-{k}"))
+        found = ((r,) for k, (page, url, payload, to) in enumerate(rows) for r in records(page, url, payload, to, date, f"{task}-{k}", chunk_bytes))
         yield from batches_of(found, schema, lambda r: len(r[0]))
 
     # Each written row ends in CR LF: the second of the two that end a record. Its start line comes first.
