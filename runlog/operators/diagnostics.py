@@ -39,7 +39,7 @@ def filter_events(diagnostics: DataFrame, severity: str | None = None,
         out = out.filter(F.col("date") >= F.lit(since))
     if until is not None:
         out = out.filter(F.col("date") <= F.lit(until))
-    if run_ids is not None:
+    if run_ids is not None and not run_ids.isEmpty():
         out = out.join(run_ids.select(F.col("id").alias("invocation_id")), "invocation_id", "left_semi")
     return out
 

@@ -9,7 +9,7 @@ session registration and content-addressed outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
@@ -181,6 +181,16 @@ def new_blobs(prepared: DataFrame, pool: DataFrame, stored_at) -> DataFrame:
             .withColumn("stored_at", utc_lit(stored_at)))
 
 
+def one_row_per_run(runs: DataFrame) -> DataFrame:
+    """One feed row per id: an ended one before a pending one, then the earliest start, then by value.
+
+    Attempt, outcome and session of a run then come from the same delivery.
+    """
+    plain = [f.name for f in runs.schema if f.dataType.typeName() != "map" and f.name not in ("id", "timestamp")]
+    order = Window.partitionBy("id").orderBy(F.col("status") == "pending", "timestamp", *plain)
+    return runs.withColumn("_row", F.row_number().over(order)).filter("_row = 1").drop("_row")
+
+
 def admitted_runs(feed: DataFrame, streams: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Valid runs that pass every gate, with redacted command and derived executable.
 
@@ -192,7 +202,7 @@ def admitted_runs(feed: DataFrame, streams: DataFrame, stored_ids: DataFrame) ->
     runs = runs.join(opted_out_runs(streams, standard_only=True), "id", "left_anti")
     runs = runs.filter(~PV.is_sensitive(F.col("cmd")) & ~PV.is_noise(F.col("cmd")))
     redacted = PV.redact(F.col("cmd"))
-    return (runs.withColumn("cmd", redacted)
+    return (one_row_per_run(runs).withColumn("cmd", redacted)
             .withColumn("executable", PV.executable(F.col("cmd")))
             .withColumn("exit_code", F.when(F.col("status") == "completed", F.col("exit_code"))))
 

@@ -236,11 +236,13 @@ def most_reused_blobs(outputs: DataFrame, attempts: DataFrame, min_refs: int = 5
 
 def verify_blobs(blobs: DataFrame, outputs: DataFrame) -> DataFrame:
     """Rehash every pooled payload and check every blob reference."""
-    expected = blob_outputs(outputs).groupBy("content_hash").agg(
-        F.max("byte_length").alias("expected_length"))
+    expected = outputs.groupBy("content_hash").agg(
+        F.max("byte_length").alias("expected_length"),
+        F.max(F.col("storage_type") == "blob").alias("_pooled"))
     pool = blobs.select("content_hash", T.sha256_hex(F.col("content")).alias("actual_hash"),
                         F.octet_length("content").cast("bigint").alias("byte_length"))
-    j = pool.join(expected, "content_hash", "full")
+    j = (pool.join(expected, "content_hash", "full")
+         .filter(F.col("actual_hash").isNotNull() | F.col("_pooled")))
     status = (F.when(F.col("actual_hash").isNull(), "missing")
               .when(F.col("actual_hash") != F.col("content_hash"), "hash_mismatch")
               .when(F.col("expected_length").isNotNull()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlog.functions.metadata import json_text
@@ -230,28 +230,16 @@ def duration_percentiles(runs: DataFrame, min_runs: int = 20,
                     F.col("_q")[1].cast("bigint").alias("p95")))
 
 
-def daily_distinct_approx(runs: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct commands and clients per day (HyperLogLog++).
+def daily_distinct_approx(runs: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Approximate distinct commands and clients per day, in one pass over the runs.
 
-    ``rsd`` is the relative standard deviation of the sketch.  Days whose
-    estimate is under ``exact_below`` are recounted exactly: a register
-    collision can make a small estimate off by one, and those days are few
-    and small, so the recount reads only their rows.
+    The sketches keep small sets exactly and are within about one percent beyond.
     """
-    approx = (runs.groupBy("date")
-              .agg(F.count(F.lit(1)).alias("runs"),
-                   F.approx_count_distinct("cmd", rsd).alias("_c"),
-                   F.approx_count_distinct("client_id", rsd).alias("_k")))
-    small = approx.filter((F.col("_c") < exact_below) | (F.col("_k") < exact_below)).select("date")
-    exact = (runs.join(small, "date", "left_semi").groupBy("date")
-             .agg(F.countDistinct("cmd").alias("_ec"), F.countDistinct("client_id").alias("_ek")))
-    j = approx.join(exact, "date", "left")
-    return j.select(
-        "date", "runs",
-        F.when(F.col("_c") < exact_below, F.col("_ec")).otherwise(F.col("_c")).cast("double")
-        .alias("approx_commands"),
-        F.when(F.col("_k") < exact_below, F.col("_ek")).otherwise(F.col("_k")).cast("double")
-        .alias("approx_clients"))
+    def distinct(column: str):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(column, log2_buckets)), F.lit(0)).cast("double")
+
+    return runs.groupBy("date").agg(F.count(F.lit(1)).alias("runs"), distinct("cmd").alias("approx_commands"),
+                                    distinct("client_id").alias("approx_clients"))
 
 
 def store_stats(runs: DataFrame, outcomes: DataFrame, sessions: DataFrame,
@@ -296,3 +284,50 @@ def duration_outliers(runs: DataFrame, quantile: float = 0.99, min_runs: int = 2
             .filter(F.col("duration_ms") > F.col("limit_ms"))
             .select("id", "cmd", "timestamp", "duration_ms", "limit_ms",
                     (F.col("duration_ms") / F.col("limit_ms")).alias("ratio")))
+
+
+DAY_MICROS = 86_400_000_000
+
+
+def peak_concurrency(runs: DataFrame) -> DataFrame:
+    """Per host and UTC day: the most runs active at one instant, and the first such instant.
+
+    A run is active from its start until just before its end.  Each run gives a
+    step up and a step down per day it touches; steps of one instant are summed
+    before they are sorted, so an end and a start at the same time don't overlap.
+    """
+    start = F.unix_micros("timestamp")
+    timed = runs.filter("hostname IS NOT NULL AND duration_ms > 0").select(
+        "hostname", start.alias("_from"), (start + F.col("duration_ms") * 1000).alias("_to"))
+    days = timed.withColumn("_day", F.explode(F.sequence(
+        F.floor(F.col("_from") / DAY_MICROS), F.floor((F.col("_to") - 1) / DAY_MICROS))))
+    begin = F.greatest("_from", F.col("_day") * DAY_MICROS)
+    end = F.least("_to", (F.col("_day") + 1) * DAY_MICROS)
+    steps = (days.select("hostname", "_day", F.explode(F.array(
+                F.struct(begin.alias("at"), F.lit(1).alias("n")), F.struct(end.alias("at"), F.lit(-1).alias("n")))).alias("s"))
+             .groupBy("hostname", "_day", F.col("s.at").alias("_at")).agg(F.sum("s.n").alias("_step")))
+    active = F.sum("_step").over(Window.partitionBy("hostname", "_day").orderBy("_at"))
+    return (steps.withColumn("_active", active).groupBy("hostname", "_day")
+            .agg(F.max(F.struct("_active", (-F.col("_at")).alias("_first"))).alias("_peak"))
+            .select("hostname", F.date_from_unix_date(F.col("_day").cast("int")).alias("day"),
+                    F.col("_peak._active").alias("peak_runs"), F.timestamp_micros(-F.col("_peak._first")).alias("peak_at")))
+
+
+def build_breakages(runs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Each unbroken series of failed runs of a command in a directory, with the commits around it.
+
+    Successful runs number the series; the run before and the run after a
+    series give the last good commit and the time of the fix.
+    """
+    commits = attempts.select("id", F.get_json_object(F.col("metadata")["vcs"], "$.commit").alias("_commit")).dropDuplicates(["id"])
+    done = runs.filter("exit_code IS NOT NULL").select("id", "cwd", "cmd", "timestamp", (F.col("exit_code") != 0).alias("_failed")).join(commits, "id", "left")
+    w = Window.partitionBy("cwd", "cmd").orderBy("timestamp", "id")
+    series = done.select(
+        "*", F.sum(F.when(F.col("_failed"), 0).otherwise(1)).over(w).alias("_series"),
+        F.lag("_commit").over(w).alias("_before"), F.lead("timestamp").over(w).alias("_after"))
+    at = F.struct("timestamp", "id")
+    return (series.filter("_failed").groupBy("cwd", "cmd", "_series")
+            .agg(F.min(F.struct("timestamp", "id", "_commit", "_before")).alias("f"), F.count(F.lit(1)).alias("failed_runs"),
+                 F.max_by("_after", at).alias("fixed_at"))
+            .select(F.col("f.id").alias("first_failed_id"), "cwd", "cmd", F.col("f.timestamp").alias("started_at"), "failed_runs",
+                    F.col("f._before").alias("last_good_commit"), F.col("f._commit").alias("first_bad_commit"), "fixed_at"))

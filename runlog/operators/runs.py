@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from runlog.session import checkpoint_dir, scratch_path
 from runlog.functions.metadata import is_recovered, merge_maps
 
 RUN_COLUMNS = [
@@ -264,7 +265,8 @@ def recent_positions(runs: DataFrame, first: int, last: int) -> DataFrame:
         # Past the end of history: answered by one count, no sort.
         return runs.limit(0).withColumn("position", F.lit(None).cast("int"))
     ranked = global_positions(runs, recency())
-    return ranked.filter((F.col("position") >= first) & (F.col("position") <= last))
+    return (ranked.filter((F.col("position") >= first) & (F.col("position") <= last))
+            .withColumn("position", F.col("position").cast("int")))
 
 
 def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -280,9 +282,11 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_local", F.monotonically_increasing_id()
                            - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
-    if spark.sparkContext.getCheckpointDir():
-        # Pin the partitioning so the counts and the numbering see the same rows.
-        ordered = ordered.checkpoint(eager=True)
+    if not checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+    # Range bounds are sampled anew by each job: pin the partitions, so that
+    # the counts and the numbering see the same ones.
+    ordered = ordered.checkpoint(eager=True)
     counts = sorted((r["_pid"], r["count"]) for r in ordered.groupBy("_pid").count().collect())
     offsets, running = [], 0
     for pid, count in counts:
@@ -290,7 +294,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
         running += count
     offset_df = spark.createDataFrame(offsets or [(0, 0)], "_pid INT, _offset LONG")
     return (ordered.join(F.broadcast(offset_df), "_pid")
-            .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
+            .withColumn(name, F.col("_offset") + F.col("_local") + 1)
             .drop("_pid", "_local", "_offset"))
 
 

@@ -122,13 +122,13 @@ def promoted_records(plan: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def rotate(store, as_of) -> DataFrame:
-    """Apply rotation to a store's staging table; returns the kept entries.
+    """Apply rotation to a store's staging table; returns the kept entries and their positions.
 
     The buffer is small by design (bounded per client), so it is rewritten
     whole from a staged copy.
     """
     from runlog.schemas import columns_of
-    kept = store.stage("staging", rotation(store.table("staging"), as_of).select(*columns_of("staging")))
+    kept = store.stage("rotation", rotation(store.table("staging"), as_of).select(*columns_of("staging"), "position"))
     store.write_rows("staging", kept, mode="overwrite")
     return kept
 

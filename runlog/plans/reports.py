@@ -255,3 +255,39 @@ SELECT (SELECT count(*) FROM invocations) AS runs,
 def duration_outliers(spark: SparkSession, path: str) -> DataFrame:
     """Runs slower than the 99th percentile of their command (hung or regressed builds)."""
     return A.duration_outliers(_runs(spark, path), 0.99, 20)
+
+
+def peak_concurrency(spark: SparkSession, path: str) -> DataFrame:
+    """Per host and day, the most commands that ran at the same time, and when."""
+    return A.peak_concurrency(_runs(spark, path))
+
+
+PEAK_CONCURRENCY_SQL = INVOCATIONS_SQL + """,
+r AS (SELECT hostname, epoch_us(timestamp) AS s, epoch_us(timestamp) + duration_ms * 1000 AS e
+      FROM invocations WHERE hostname IS NOT NULL AND duration_ms > 0),
+d AS (SELECT hostname, s, e, unnest(generate_series(s // 86400000000, (e - 1) // 86400000000)) AS day FROM r),
+p AS (SELECT DISTINCT hostname, day, greatest(s, day * 86400000000) AS at FROM d),
+n AS (SELECT p.hostname, p.day, p.at, count(*) AS runs
+      FROM p JOIN r ON r.hostname = p.hostname AND r.s <= p.at AND r.e > p.at GROUP BY ALL)
+SELECT DISTINCT ON (hostname, day) hostname, DATE '1970-01-01' + CAST(day AS INTEGER) AS day,
+       runs AS peak_runs, make_timestamp(at) AS peak_at
+FROM n ORDER BY hostname, n.day, runs DESC, at"""
+
+
+def build_breakages(spark: SparkSession, path: str) -> DataFrame:
+    """When each command broke in each directory, between which commits, and when it was fixed."""
+    t = load_tables(spark, path)
+    return A.build_breakages(t.runs, t.attempts)
+
+
+BUILD_BREAKAGES_SQL = INVOCATIONS_SQL + """,
+r AS (SELECT i.id, i.cwd, i.cmd, i.timestamp, i.exit_code <> 0 AS bad,
+             json_extract_string(a.metadata['vcs'], '$.commit') AS commit
+      FROM invocations i JOIN att_ a ON a.id = i.id WHERE i.exit_code IS NOT NULL),
+s AS (SELECT *, lag(commit) OVER w AS was, lead(timestamp) OVER w AS next,
+             row_number() OVER w - row_number() OVER (PARTITION BY cwd, cmd, bad ORDER BY timestamp, id) AS series
+      FROM r WINDOW w AS (PARTITION BY cwd, cmd ORDER BY timestamp, id))
+SELECT first(id ORDER BY timestamp, id) AS first_failed_id, cwd, cmd, min(timestamp) AS started_at,
+       count(*) AS failed_runs, first(was ORDER BY timestamp, id) AS last_good_commit,
+       first(commit ORDER BY timestamp, id) AS first_bad_commit, last(next ORDER BY timestamp, id) AS fixed_at
+FROM s WHERE bad GROUP BY cwd, cmd, series"""

@@ -198,20 +198,19 @@ class Store:
             w = w.partitionBy(part)
         w.parquet(self.tier_path(table, tier))
 
-    def replace_partitions(self, table: str, rows: DataFrame, tier: str = "recent",
-                           files_per_partition: int | None = None) -> None:
+    def replace_partitions(self, table: str, rows: DataFrame, tier: str = "recent") -> None:
         """Replace the partitions that ``rows`` touch, leaving all others alone.
 
         ``rows`` must not read the partitions being replaced; stage it first.
         Spark's dynamic partition overwrite swaps each touched partition's
-        files at commit.
+        files at commit. Rows are range-partitioned by partition and key, so
+        small partitions become one file and large ones are written by many tasks.
         """
         part = PARTITION_COLUMN[table]
         out = rows.select(*columns_of(table))
         if part == "stored_date":
             out = out.withColumn(part, utc_date(F.col("stored_at")))
-        if files_per_partition:
-            out = out.repartitionByRange(files_per_partition, part)
+        out = out.repartitionByRange(part, *[k for k in TABLE_KEYS.get(table, ()) if k in out.columns])
         self.write_rows_raw(table, out, tier)
 
     def write_rows_raw(self, table: str, out: DataFrame, tier: str) -> None:

@@ -28,6 +28,8 @@ CASES = [
     ("slowest_commands", P.slowest_commands, P.SLOWEST_COMMANDS_SQL),
     ("slowing_builds", P.slowing_builds, P.SLOWING_BUILDS_SQL),
     ("store_stats", P.store_stats, P.STORE_STATS_SQL),
+    ("peak_concurrency", P.peak_concurrency, P.PEAK_CONCURRENCY_SQL),
+    ("build_breakages", P.build_breakages, P.BUILD_BREAKAGES_SQL),
 ]
 
 
