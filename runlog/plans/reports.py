@@ -266,12 +266,12 @@ PEAK_CONCURRENCY_SQL = INVOCATIONS_SQL + """,
 r AS (SELECT hostname, epoch_us(timestamp) AS s, epoch_us(timestamp) + duration_ms * 1000 AS e
       FROM invocations WHERE hostname IS NOT NULL AND duration_ms > 0),
 d AS (SELECT hostname, s, e, unnest(generate_series(s // 86400000000, (e - 1) // 86400000000)) AS day FROM r),
-p AS (SELECT DISTINCT hostname, day, greatest(s, day * 86400000000) AS at FROM d),
-n AS (SELECT p.hostname, p.day, p.at, count(*) AS runs
-      FROM p JOIN r ON r.hostname = p.hostname AND r.s <= p.at AND r.e > p.at GROUP BY ALL)
+p AS (SELECT DISTINCT hostname, day, greatest(s, day * 86400000000) AS begun FROM d),
+n AS (SELECT p.hostname, p.day, p.begun, count(*) AS runs
+      FROM p JOIN r ON r.hostname = p.hostname AND r.s <= p.begun AND r.e > p.begun GROUP BY ALL)
 SELECT DISTINCT ON (hostname, day) hostname, DATE '1970-01-01' + CAST(day AS INTEGER) AS day,
-       runs AS peak_runs, make_timestamp(at) AS peak_at
-FROM n ORDER BY hostname, n.day, runs DESC, at"""
+       runs AS peak_runs, make_timestamp(begun) AS peak_at
+FROM n ORDER BY hostname, n.day, runs DESC, begun"""
 
 
 def build_breakages(spark: SparkSession, path: str) -> DataFrame:
