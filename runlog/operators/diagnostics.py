@@ -60,7 +60,8 @@ def events_with_context(diagnostics: DataFrame, runs: DataFrame) -> DataFrame:
 
 def events_by_command(diagnostics: DataFrame, attempts: DataFrame, pattern: str) -> DataFrame:
     """Diagnostics of runs whose command contains ``pattern`` (literal, case-sensitive)."""
-    runs = (distinct_attempts(attempts).filter(F.col("cmd").contains(pattern))
+    # Rows with one id are copies, so the filter can reach the scan.
+    runs = (distinct_attempts(attempts.filter(F.col("cmd").contains(pattern)))
             .select(F.col("id").alias("invocation_id"), "cmd", "timestamp"))
     return diagnostics.join(runs, "invocation_id").select(*EVENT_LISTING, "cmd", "timestamp")
 
@@ -152,8 +153,7 @@ def backfill_candidates(runs: DataFrame, outputs: DataFrame, diagnostics: DataFr
 def directory_children(attempts: DataFrame, outputs: DataFrame, diagnostics: DataFrame,
                        directory: str) -> DataFrame:
     """Outputs and diagnostics of runs started under ``directory``."""
-    runs = under_directory(distinct_attempts(attempts), directory).select(
-        F.col("id").alias("invocation_id"))
+    runs = under_directory(attempts, directory).select(F.col("id").alias("invocation_id"))
     outs = (distinct_outputs(outputs).join(runs, "invocation_id", "left_semi")
             .select(F.lit("output").alias("kind"), F.col("id").alias("child_id"),
                     "invocation_id", F.col("stream").alias("detail")))

@@ -314,7 +314,8 @@ def recent_range(runs: DataFrame, n: int, m: int) -> DataFrame:
 def newest_by_tag(attempts: DataFrame, tag: str) -> DataFrame:
     """The newest attempt carrying ``tag`` (leading colons stripped), over all history."""
     wanted = tag.lstrip(":")
-    return (distinct_attempts(attempts).filter(F.col("tag") == F.lit(wanted))
+    # One row is taken, so copies of a row need no deduplication.
+    return (attempts.filter(F.col("tag") == F.lit(wanted))
             .select("id", "tag", "timestamp").orderBy(*recency()).limit(1))
 
 

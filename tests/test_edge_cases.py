@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -76,14 +77,43 @@ def test_late_opt_out_removes_a_run_and_its_own_payloads(spark):
 
 
 def test_a_batch_that_runs_again_keeps_its_lines(spark):
-    sink = scratch_path(spark, "test-follow")
-    chunks = spark.createDataFrame([("a", 0, "x\ny\n"), ("a", 0, "x\ny\n")], "invocation_id STRING, seq BIGINT, text STRING")
-    prepare = lambda batch, epoch: J.chunk_lines(batch.dropDuplicates(["invocation_id", "seq"]).join(
-        J.read_sink(spark, sink, J.FOLLOW_SCHEMA, before=epoch).select("invocation_id", "seq").distinct(), ["invocation_id", "seq"], "left_anti"))
-    write = J._epoch_writer(sink, prepare)
-    for epoch in (0, 0, 1):
-        write(chunks, epoch)
-    assert sorted(r["line"] for r in J.read_sink(spark, sink, J.FOLLOW_SCHEMA).collect()) == ["x", "y"]
+    base = scratch_path(spark, "test-follow").removeprefix("file:")
+
+    def deliver(*chunks):
+        rows_of(spark, "output_chunks", *[{"invocation_id": "a", "seq": n, "text": t} for n, t in chunks]).coalesce(1).write.mode("append").parquet(f"{base}/in")
+
+    def follow():
+        J.follow_output(J.read_stream(spark, f"{base}/in", "output_chunks"), f"{base}/sink", f"{base}/progress").awaitTermination()
+        return sorted(r["line"] for r in J.read_sink(spark, f"{base}/sink", J.FOLLOW_SCHEMA).collect())
+
+    deliver((0, "x\ny\n"), (0, "x\ny\n"))
+    assert follow() == ["x", "y"]
+    deliver((0, "x\ny\n"), (1, "z"))
+    assert follow() == ["x", "y", "z"]
+    # The job stopped after it wrote the last batch and before it noted so.
+    commits = f"{base}/progress/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+    assert follow() == ["x", "y", "z"]
+
+
+def test_late_marker_withdraws_an_admitted_run(spark):
+    base = scratch_path(spark, "test-late-marker")
+    store, when = Store(spark, f"{base}/store"), dt.datetime(2024, 3, 2)
+    run = {"session_id": "s", "cmd": "make", "client_id": "c", "timestamp": dt.datetime(2024, 3, 1), "status": "completed", "exit_code": 0}
+    rows_of(spark, "run_feed", {"id": "a", **run}, {"id": "b", **run}).write.parquet(f"{base}/landing/run_feed/epoch=0")
+    streams = [{"invocation_id": k, "stream": "stdout", "content": bytearray(b"done")} for k in "ab"]
+    rows_of(spark, "feed_streams", *streams).write.parquet(f"{base}/landing/feed_streams/epoch=0")
+    J.ingest_landed(store, f"{base}/landing", now=when, ready_only=True)
+    store.refresh_runs()
+    assert store.runs.count() == 2
+    late = {"invocation_id": "a", "stream": "stderr", "content": bytearray(b"\x1b]runlog;nosave\x07")}
+    rows_of(spark, "feed_streams", late).write.parquet(f"{base}/landing/feed_streams/epoch=1")
+    for _ in range(2):
+        J.ingest_landed(store, f"{base}/landing", now=when, ready_only=True)
+        assert [r["id"] for r in store.table("attempts").collect()] == [r["id"] for r in store.runs.collect()] == ["b"]
+        assert [(r["invocation_id"], r["stream"]) for r in store.table("outputs").collect()] == [("b", "stdout")]
 
 
 def test_one_feed_row_per_run(spark):
