@@ -51,23 +51,24 @@ def filter_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                      most_documents: int = 100, least_words: int = 50) -> DataFrame:
     """One row per document: its measures, base_failed, n_shared_words (in lines that many documents share) and kept.
 
-    A line counts once for each different text of its host. One that more than
-    most_documents texts of the host hold is boilerplate: it goes from all of them but
+    A line counts once for each doc_id of its host. One that more than most_documents
+    documents of the host hold is boilerplate: it goes from all of them but
     the document with the smallest id, so that nothing vanishes from the corpus. A
     document fails the base rules with fewer than least_words words or with more than
     half of its words in repeated 3-word windows; it is depleted if its other lines
     have fewer than least_words words.
 
     Null and empty texts have no words and fail. A null host is a host of its own.
-    Repeated rows are one text, each with its own row in the result.
+    Repeated rows of a doc_id are one document, each with its own row in the result;
+    without a doc_id, each different text is a document.
     """
     value = F.coalesce(F.col(text), F.lit(""))
     measured = saved(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(host), F.isnull(host)).alias("host"),
-                                 F.xxhash64(value).alias("same"), measures(value).alias("m"))
+                                 F.when(F.isnull(doc_id), F.xxhash64(value)).alias("same"), measures(value).alias("m"))
                      .select("doc_id", "host", "same", "m.w.*", "m.l.*", F.monotonically_increasing_id().alias("row")))
     lines = measured.select("row", "doc_id", "host", "same", F.explode("lines").alias("l")).select("row", "doc_id", "host", "same", "l.*")
-    texts = lines.groupBy("host", "line", "same").agg(F.min("doc_id").alias("first"))
-    shared = texts.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("first").alias("first")).filter(F.col("n") > most_documents)
+    holders = lines.select("host", "line", "doc_id", "same").distinct()
+    shared = holders.groupBy("host", "line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).filter(F.col("n") > most_documents)
     removed = (lines.join(shared, ["host", "line"]).filter(~F.coalesce(F.col("doc_id") == F.col("first"), F.lit(False)))
                .groupBy("row").agg(F.sum("words").cast("long").alias("n_shared_words")))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

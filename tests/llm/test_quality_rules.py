@@ -38,3 +38,10 @@ def test_shared_lines_deplete(spark):
     copies = df.filter("doc_id = 1").crossJoin(spark.range(30)).drop("id")
     assert all(r["kept"] for r in Q.filter_documents(copies, most_documents=10).collect())
     assert Q.filter_documents(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_copies_of_a_text_count_as_documents(spark):
+    texts = [prose(k % 3, 60) for k in range(30)]
+    df = spark.createDataFrame([(k, t, "h") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r["doc_id"] for r in Q.filter_documents(df, most_documents=9).collect() if r["kept"]} == {0, 1, 2}
+    assert all(r["kept"] for r in Q.filter_documents(df, most_documents=10).collect())
