@@ -28,11 +28,11 @@ def grams(data: np.ndarray) -> np.ndarray:
     return mix((sums[GRAM:] - sums[:-GRAM]) * powers(INVERSE, len(data))[:size])
 
 
-def regions(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def regions(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
     """Runs of neighbouring `length`-byte strings that share the gram with the smallest hash.
 
     Per run: the gram's hash, the first string's start, the number of strings (at most
-    length - GRAM + 1) and the number of the text. Equal strings have the same gram in
+    length - GRAM + 1), the number of the text and a hash of all the run's bytes. Equal strings have the same gram in
     the same place, so strings can only be equal if their runs have equal hashes.
     """
     span, found = length - GRAM + 1, []
@@ -47,9 +47,12 @@ def regions(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
                 least = np.minimum(least[: wide - span], least[span - wide :])
             first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
             chosen = hashes[(least[first] & U64((1 << 21) - 1)).astype(np.int64)]
-            found.append((chosen, lo + first, np.diff(np.r_[first, len(least)]), np.full(len(first), text)))
+            count = np.diff(np.r_[first, len(least)])
+            sums = np.r_[U64(0), np.cumsum(BYTES[own] * powers(BASE, len(own)))]
+            whole = mix((sums[first + count + length - 1] - sums[first]) * powers(INVERSE, len(own))[first] + count.astype(np.uint64))
+            found.append((chosen, lo + first, count, np.full(len(first), text), whole))
     if not found:
-        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
+        return np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3)), np.zeros(0, np.uint64)
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -127,6 +130,31 @@ def dealt(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.
     return order, bucket[order][first], np.r_[first, len(order)]
 
 
+def shared_runs(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, elsewhere: dict[int, np.ndarray], buckets: int, length: int) -> tuple:
+    """The runs whose gram several documents have, and their distinct ones by bucket.
+
+    elsewhere tells, by bucket, which of the group's distinct grams other groups have.
+    Returned are start, number of strings and document of each run; the number of its
+    distinct run; for each of these, the run with the smallest document; and their
+    dealing to buckets.
+    """
+    hashes, start, count, text, whole = regions(data, offsets, length)
+    docs = ids[text]
+    order = np.argsort(hashes, kind="stable")
+    first = groups_of(hashes[order])
+    many = np.minimum.reduceat(docs[order], first) != np.maximum.reduceat(docs[order], first) if len(first) else np.zeros(0, bool)
+    by_bucket, bucket, cut = dealt(hashes[order][first], buckets)
+    for k, a, b in zip(bucket.tolist(), cut, cut[1:]):
+        many[by_bucket[a:b]] |= elsewhere[k]
+    keep = order[np.repeat(many, np.diff(np.r_[first, len(order)]))]
+    hashes, start, count, docs, whole = (x[keep] for x in (hashes, start, count, docs, whole))
+    order = np.lexsort((docs, whole))
+    first = groups_of(whole[order])
+    run = np.empty(len(order), np.int64)
+    run[order] = np.repeat(np.arange(len(first)), np.diff(np.r_[first, len(order)]))
+    return start, count, docs, run, order[first], dealt(hashes[order[first]], buckets)
+
+
 def arrays(table: pa.Table, column: str, kind) -> list[np.ndarray]:
     return [np.frombuffer(x.as_buffer(), kind) for x in table[column]]
 
@@ -137,8 +165,9 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
     Removed is each byte of a `length`-byte string that also starts in a document with a
     smaller id. Documents stay in groups of a few megabytes. Groups send the hash of one
     gram per run of strings to buckets, which tell the runs whose gram other documents
-    have too. Only those runs are sent in full; copies of a run count as one; the rest is
-    suffix-sorted bucket by bucket, and each group cuts its own documents.
+    have too. Only those runs are sent in full, and once from each group however many of
+    its documents have them; copies of a run count as one; the rest is suffix-sorted
+    bucket by bucket, and each group cuts its own documents.
 
     Null texts are empty. Texts shorter than `length` stay whole. Rows with the same
     doc_id don't cut each other, and a null doc_id counts as the largest one.
@@ -149,39 +178,34 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
 
     def send_hashes(table: pa.Table) -> pa.Table:
-        ids, data, offsets = in_order(table)
-        hashes, _, _, text = regions(data, offsets, length)
+        _, data, offsets = in_order(table)
+        hashes = np.unique(regions(data, offsets, length)[0])
         order, bucket, cut = dealt(hashes, parts)
-        own = [order[a:b] for a, b in zip(cut, cut[1:])]
         return pa.table({"bucket": pa.array(bucket, pa.int32()), "part": pa.array([table["part"][0].as_py()] * len(bucket), pa.int32()),
-                         "hashes": pa.array([hashes[x].tobytes() for x in own], pa.binary()),
-                         "docs": pa.array([ids[text[x]].tobytes() for x in own], pa.binary())})
+                         "hashes": pa.array([hashes[order[a:b]].tobytes() for a, b in zip(cut, cut[1:])], pa.binary())})
 
     def mark_shared(table: pa.Table) -> pa.Table:
-        hashes, ids = arrays(table, "hashes", np.uint64), np.concatenate(arrays(table, "docs", np.int64))
+        hashes = arrays(table, "hashes", np.uint64)
         size, every = np.cumsum([len(x) for x in hashes])[:-1], np.concatenate(hashes)
         order = np.argsort(every, kind="stable")
-        first = groups_of(every[order])
-        many = np.minimum.reduceat(ids[order], first) != np.maximum.reduceat(ids[order], first)
+        groups = np.diff(np.r_[groups_of(every[order]), len(every)])
         flags = np.empty(len(every), bool)
-        flags[order] = np.repeat(many, np.diff(np.r_[first, len(every)]))
+        flags[order] = np.repeat(groups > 1, groups)
         return pa.table({"part": table["part"], "bucket": table["bucket"], "flags": pa.array([x.tobytes() for x in np.split(flags, size)], pa.binary())})
 
-    def chosen(data: np.ndarray, offsets: np.ndarray, flags: pa.Table) -> tuple:
-        """The regions that the flags name, by bucket."""
-        hashes, start, count, text = regions(data, offsets, length)
-        order, bucket, cut = dealt(hashes, parts)
-        mine = dict(zip(flags["bucket"].to_pylist(), arrays(flags, "flags", bool)))
-        keep = [order[a:b][mine[k]] for k, a, b in zip(bucket.tolist(), cut, cut[1:])]
-        return [(k, start[x], count[x], text[x]) for k, x in zip(bucket.tolist(), keep) if len(x)]
+    def chosen(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, flags: pa.Table) -> tuple:
+        return shared_runs(data, offsets, ids, dict(zip(flags["bucket"].to_pylist(), arrays(flags, "flags", bool))), parts, length)
 
     def send_regions(table: pa.Table, flags: pa.Table) -> pa.Table:
         ids, data, offsets = in_order(table)
+        starts, counts, docs, _, one, (order, buckets, cut) = chosen(data, offsets, ids, flags)
         out = []
-        for bucket, start, count, text in chosen(data, offsets, flags):
+        for bucket, a, b in zip(buckets.tolist(), cut, cut[1:]):
+            own = one[order[a:b]]
+            start, count = starts[own], counts[own]
             size = count + length - 1
-            own = np.repeat(start - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum())
-            out.append((bucket, table["part"][0].as_py(), data[own].tobytes(), count.astype(np.uint8).tobytes(), ids[text].tobytes()))
+            at = np.repeat(start - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum())
+            out.append((bucket, table["part"][0].as_py(), data[at].tobytes(), count.astype(np.uint8).tobytes(), docs[own].tobytes()))
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, (pa.int32(), pa.int32(), *[pa.binary()] * 3))],
                                     ["bucket", "part", "bytes", "counts", "docs"])
 
@@ -214,11 +238,16 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
         mine = dict(zip(masks["bucket"].to_pylist(), arrays(masks, "masks", np.uint64)))
         change = np.zeros(len(data) + 1, np.int32)
         marked = flags.filter(pa.compute.is_valid(flags["flags"]))
-        for bucket, start, count, _ in chosen(data, offsets, marked):
-            for k in range(int(count.max())):
-                hit = start[(mine[bucket] >> U64(k)) & U64(1) == 1] + k
-                np.add.at(change, hit, 1)
-                np.add.at(change, hit + length, -1)
+        start, count, docs, run, one, (order, buckets, ends) = chosen(data, offsets, ids, marked)
+        seen = np.zeros(len(one), np.uint64)
+        for bucket, a, b in zip(buckets.tolist(), ends, ends[1:]):
+            seen[order[a:b]] = mine[bucket]
+        full = (U64(1) << count.astype(np.uint64)) - U64(1)
+        seen = np.where(docs > docs[one][run], full, seen[run])
+        for k in range(int(count.max(initial=0))):
+            hit = start[(seen >> U64(k)) & U64(1) == 1] + k
+            np.add.at(change, hit, 1)
+            np.add.at(change, hit + length, -1)
         gone, out = np.cumsum(change[:-1]) > 0, []
         for key, a, b in zip(ids, offsets, offsets[1:]):
             own = gone[a:b]
@@ -229,7 +258,7 @@ def cut_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", len
                                     ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     by_part = rows.groupBy("part")
-    hashes = by_part.applyInArrow(send_hashes, "bucket int, part int, hashes binary, docs binary")
+    hashes = by_part.applyInArrow(send_hashes, "bucket int, part int, hashes binary")
     flags = hashes.groupBy("bucket").applyInArrow(mark_shared, "part int, bucket int, flags binary")
     runs = by_part.cogroup(flags.groupBy("part")).applyInArrow(send_regions, "bucket int, part int, bytes binary, counts binary, docs binary")
     masks = runs.groupBy("bucket").applyInArrow(sort_regions, "part int, bucket int, masks binary")

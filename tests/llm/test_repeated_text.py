@@ -56,3 +56,15 @@ def test_strings_of_few_letters_are_sorted_right():
         least.setdefault(data[s:s + 50].tobytes(), d)
     want = [least[data[s:s + 50].tobytes()] < d for s, d in zip(starts, docs)]
     assert R.seen_earlier(data, starts, docs, 50).tolist() == want and sum(want) > 400
+
+
+def test_a_group_sends_copies_of_a_run_once():
+    def sent(copies):
+        text = prose(1, 60).encode()
+        data, offsets = np.frombuffer(text * copies, np.uint8), np.arange(copies + 1) * len(text)
+        grams = np.unique(R.regions(data, offsets, 50)[0])
+        start, _, docs, run, one, _ = R.shared_runs(data, offsets, np.arange(copies), {0: np.zeros(len(grams), bool)}, 1, 50)
+        assert (docs[one] == 0).all() and len(run) == copies * len(one) and (start[one][run] == start % len(text)).all()
+        return len(one)
+
+    assert sent(300) == sent(2) > 0
