@@ -37,7 +37,6 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
         #: Of each id, whether its token starts with a space (in byte-level BPE files: Ġ).
         self.led = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
@@ -94,6 +93,20 @@ def encoder(path: str) -> Encoder:
     return _encoders[path]
 
 
+def token_ids(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[object, bytes]]:
+    """Key and ids of each row of (key, text), each text's ids followed by end_id. A null text is empty."""
+    end = np.array([end_id], "<u4").tobytes()
+    encode, keys, texts, chars = encoder(tokenizer).ids, [], [], 0
+    for key, value in ((k.as_py(), v.as_py() or "") for b in batches for k, v in zip(*b.columns)):
+        keys.append(key)
+        texts.append(value)
+        chars += len(value)
+        if chars >= TOGETHER:
+            yield from ((k, x + end) for k, x in zip(keys, encode(texts)))
+            keys, texts, chars = [], [], 0
+    yield from ((k, x + end) for k, x in zip(keys, encode(texts)))
+
+
 def pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", capacity: int = 1024,
            end_id: int = 2, with_ids: bool = False) -> DataFrame:
     """Token pieces of each document: doc_id, piece, start, length, ids_crc32 and, if asked for, the ids.
@@ -105,22 +118,10 @@ def pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
     kind = next(f.dataType.simpleString() for f in docs.schema if f.name == doc_id)
     out = pa.schema([("doc_id", pa.int64() if kind == "bigint" else pa.string()), ("piece", pa.int32()), ("start", pa.int64()),
                      ("length", pa.int64()), ("ids_crc32", pa.int64())] + [("ids", pa.binary())] * with_ids)
-    end = np.array([end_id], "<u4").tobytes()
-
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[object, bytes]]:
-        encode, keys, texts, chars = encoder(tokenizer).ids, [], [], 0
-        for key, value in ((k.as_py(), v.as_py() or "") for b in batches for k, v in zip(*b.columns)):
-            keys.append(key)
-            texts.append(value)
-            chars += len(value)
-            if chars >= TOGETHER:
-                yield from ((k, x + end) for k, x in zip(keys, encode(texts)))
-                keys, texts, chars = [], [], 0
-        yield from ((k, x + end) for k, x in zip(keys, encode(texts)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for key, ids in encoded(batches):
+        for key, ids in token_ids(batches, tokenizer, end_id):
             total = len(ids) // 4
             start, stop, piece = 0, (total - 1) % capacity + 1, 0
             while start < total:

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from runlog.llm import packing as P
 from tests.llm.rows import DOCS, documents, odd_texts, prose
@@ -16,12 +17,16 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ENCODER = P.Encoder(FILE)
 
 
-@settings(max_examples=150, deadline=None)
-@given(st.lists(st.text(st.sampled_from("ab 'sé1.\n\t中 "), max_size=30), min_size=1, max_size=5))
+PARTS = st.sampled_from([*"ab 'sé1.\n\t中\xa0", "<|endoftext|>", "<|endof", "text|>"])
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(PARTS, max_size=30).map("".join), min_size=1, max_size=5))
 def test_ids_equal_those_of_whole_texts(texts):
     old, P.SLICE = P.SLICE, 7
     try:
-        assert ENCODER.ids(texts) == ENCODER._encode(texts)
+        fresh = Tokenizer.from_file(FILE)
+        assert ENCODER.ids(texts) == [np.array(fresh.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
     finally:
         P.SLICE = old
 
