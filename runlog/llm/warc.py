@@ -28,12 +28,15 @@ def digest(state) -> str:
 
 
 def chunked(payload: bytes, size: int) -> Iterator[bytes]:
-    """Pieces of at most `size` bytes (one at least), none of which holds the start line of a record."""
+    """Pieces of at most `size` bytes (one at least), none of which holds the start line of a record.
+
+    The end of a record adds a line end to its last piece, so no piece ends in the rest of that line either.
+    """
     mark, at, view = START.encode(), 0, memoryview(payload)
     while True:
-        end = at + size
+        end = min(at + size, len(payload))
         inside = payload.find(mark, at, end)
-        end = inside + 4 if inside >= 0 else end
+        end = inside + 4 if inside >= 0 else end - payload.endswith(mark[:-2], at, end)
         yield view[at:end]
         at = end
         if at >= len(payload):
@@ -60,7 +63,10 @@ def records(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     check each chunk as it comes; that of the last one is the payload's.
     """
     own = f"<urn:page:{'' if page_id is None else page_id}>"
-    uri = "" if url is None else "WARC-Target-URI: " + "".join(c if 32 < ord(c) < 127 else "".join(f"%{b:02X}" for b in c.encode()) for c in url) + "\r\n"
+    uri = "" if url is None else "".join(c if 32 < ord(c) < 127 else "".join(f"%{b:02X}" for b in c.encode()) for c in url)
+    if uri.endswith(START.strip()):  # a line end follows
+        uri = f"{uri[:-1]}%{ord(uri[-1]):02X}"
+    uri = "" if url is None else f"WARC-Target-URI: {uri}\r\n"
     state = hashlib.sha1()
     if refers_to is not None:
         state.update(payload)

@@ -20,9 +20,11 @@ def digest(text):
 
 @pytest.mark.parametrize("chunk, least", [(1 << 20, 0), (7, 0), (50, 5)])
 def test_pages_come_back(spark, chunk, least):
-    html = [None, "", "<p>é中</p>", "a\r\n\r\nb", "WARC/1.1\r\nWARC-Type: x\r\n\r\n" * 3, "x" * 500, "x" * 500, "same", "same", "same", "\n", "\r\n"]
+    html = [None, "", "<p>é中</p>", "a\r\n\r\nb", "WARC/1.1\r\nWARC-Type: x\r\n\r\n" * 3, "x" * 500, "x" * 500, "same", "same", "same", "\n", "\r\n",
+            "WARC/1.1", "ends in WARC/1.1", "a" * 42 + "WARC/1.1\r\n", "WARC/1.1\r", "b" * 42 + "WARC/1.1" + "c" * 42 + "WARC/1.1"]
     pages = [(k, f"http://a/{k}?é b\n", h, 1) for k, h in enumerate(html)]
     pages[3] = (3, None, *pages[3][2:])
+    pages[4] = (4, "http://a/WARC/1.1", *pages[4][2:])
     folder = scratch_path(spark, "test-warc")
     W.write_archive(spark.createDataFrame(pages + [pages[5]], PAGES), folder, least_bytes=least, chunk_bytes=chunk)
     last = {h or "": k for k, h in enumerate(html)}
