@@ -15,7 +15,7 @@ from runlog.llm.frames import broadcast_if_small, stored
 #: Different term rows in one matrix product.
 BLOCK = 512
 #: Different terms a task counts before it passes them on.
-HELD = 200_000
+HELD = 400_000
 #: Shares are whole numbers out of this many.
 WHOLE = 1_000_000_000
 
@@ -98,7 +98,8 @@ def _div(a: Column, b: Column) -> Column:
 
 def share(n: Column, whole: Column) -> Column:
     """A term's smoothed share of a group's words out of a billion, at least 1."""
-    return 1 + _div(F.lit(WHOLE).cast("decimal(10,0)") * (n + 1).cast("decimal(19,0)"), whole.cast("decimal(19,0)"))
+    large = _div(F.lit(WHOLE).cast("decimal(10,0)") * (n + 1).cast("decimal(19,0)"), whole.cast("decimal(19,0)"))
+    return 1 + F.when(n < 1 << 32, _div(F.lit(WHOLE).cast("long") * (n + 1), whole)).otherwise(large)  # beyond, 64 bits are too few
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -125,10 +126,12 @@ def source_divergence(docs: DataFrame, lang: str = "lang", source: str = "source
              .agg(F.sort_array(F.collect_list(F.struct("source", "n"))).alias("groups"), F.sum("n").alias("n"), F.sum("docs").alias("docs"))
              .filter(F.col("docs") >= least_docs))
     terms = stored(terms.drop("docs"), "terms")
-    cells = stored(level_products(terms.groupBy("lang", "groups").agg(F.count("*").alias("weight"))), "joint")
+    alike = terms.groupBy("lang", "n", "groups").agg(F.count("*").alias("weight"))
+    # Terms of similar frequency share their levels, so their blocks have small products.
+    cells = stored(level_products(alike.sortWithinPartitions("lang", "n")), "joint")
 
     each = terms.select("lang", "term", F.col("n").alias("n_lang"), F.inline("groups"))
-    levels = each.groupBy("lang", "source", "n").agg(F.count("*").alias("terms"))
+    levels = stored(each.groupBy("lang", "source", "n").agg(F.count("*").alias("terms")), "levels")
     langs = terms.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("n").alias("n_all"))
     totals = levels.groupBy("lang", "source").agg(F.sum(F.col("n") * F.col("terms")).alias("n_own"))
     known = (groups.join(langs, "lang", "left").join(totals, ["lang", "source"], "left").na.fill(0)
