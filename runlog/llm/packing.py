@@ -6,10 +6,11 @@ import os
 import zlib
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import chain, islice
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from runlog.llm.frames import running_sum, saved
 
 #: Characters tokenized at a time, and words whose ids a Python worker remembers.
 SLICE, REMEMBERED = 1 << 19, 1_000_000
-#: Characters of short texts whose new words are tokenized together.
-TOGETHER = 1 << 21
+#: Characters of short texts whose new words are looked up together, and words in one text for the tokenizer, which is fastest on short ones.
+TOGETHER, AT_ONCE = 1 << 22, 400
 #: Token ids returned at a time.
 BATCH_IDS = 1 << 20
 
@@ -48,7 +49,7 @@ class Encoder:
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Ids of each word with a space before it. No word holds a space, so ids that start with one part the words."""
-        ids = np.frombuffer(self._encode([" " + " ".join(words)])[0], "<u4")
+        ids = np.frombuffer(b"".join(self._encode([" " + " ".join(words[k : k + AT_ONCE]) for k in range(0, len(words), AT_ONCE)])), "<u4")
         cuts = [*(4 * np.flatnonzero(self.led[ids])).tolist(), 4 * len(ids)]
         ids = ids.tobytes()
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -66,24 +67,50 @@ class Encoder:
             at = cut
         yield text[at:]
 
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text. Words not known yet are tokenized together."""
-        split = [[x.split(" ") for x in self._slices(text)] for text in texts]
-        words = set(chain.from_iterable(x[1:] for parts in split for x in parts))
-        words.discard("")
-        if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
-        if missing := [x for x in words if x not in self.known]:
+    def _join(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts that are short together. Arrow parts and numbers the words; each distinct one is looked up once."""
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        ends, numbered = split.offsets.to_numpy(), split.values.dictionary_encode()
+        word, names = numbered.indices.to_numpy().copy(), numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if missing := [x for x in names if x and x not in self.known]:
+            if len(self.known) + len(missing) > REMEMBERED:
+                self.known.clear()
+                missing = [x for x in names if x]
             self.known.update(zip(missing, self._words(missing), strict=True))
-        firsts = iter(self._encode([x[0] for parts in split for x in parts]))
-        known, out = self.known.__getitem__, []
-        for parts in split:
-            own = []
-            for x in parts:
-                first, rest = next(firsts), islice(x, 1, None)
-                own.append(first + b"".join(map(known, rest)) if all(x[1:]) else self._encode([" ".join(x)])[0])
-            out.append(b"".join(own))
-        return out
+        # Spaces in a row go together, so a text with an empty word after its first one is tokenized whole.
+        blank = np.flatnonzero(word == names.index("")) if "" in names else np.empty(0, np.int64)
+        whole = np.zeros(len(texts), bool)
+        whole[np.searchsorted(ends, np.setdiff1d(blank, ends), side="right") - 1] = True
+        firsts = self._encode([x if w else x.partition(" ")[0] for x, w in zip(texts, whole)])
+        entries = [*map(self.known.get, names, repeat(b"")), *firsts, b""]
+        word[np.repeat(whole, np.diff(ends))] = len(entries) - 1
+        word[ends[:-1]] = len(names) + np.arange(len(texts))
+        sizes = np.fromiter(map(len, entries), np.int64, len(entries)) // 4
+        n = sizes[word]
+        at = np.r_[0, np.cumsum(n)]
+        ids = np.frombuffer(b"".join(entries), "<u4")[np.repeat((np.cumsum(sizes) - sizes)[word] - at[:-1], n) + np.arange(at[-1])]
+        return [ids[i:j].tobytes() for i, j in zip(at[ends[:-1]], at[ends[1:]])]
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text."""
+        own: list[list[bytes]] = [[] for _ in texts]
+        held, numbers, chars = [], [], 0
+
+        def flush() -> None:
+            for number, ids in zip(numbers, self._join(held)):
+                own[number].append(ids)
+
+        for number, text in enumerate(texts):
+            for part in self._slices(text):
+                held.append(part)
+                numbers.append(number)
+                chars += len(part)
+                if chars >= TOGETHER:
+                    flush()
+                    held, numbers, chars = [], [], 0
+        if held:
+            flush()
+        return [b"".join(x) for x in own]
 
 
 def encoder(path: str) -> Encoder:
