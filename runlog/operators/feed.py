@@ -123,13 +123,12 @@ def derive_ci_context(feed: DataFrame) -> DataFrame:
                        ci_run_ref(F.col("env")).alias("run_ref"))
 
 
-def opted_out_runs(streams: DataFrame, standard_only: bool = False) -> DataFrame:
-    """Ids of runs with a stream holding the opt-out marker (raw bytes)."""
-    s = streams.filter(F.col("stream").isin(*STANDARD_STREAMS)) if standard_only else streams
+def opted_out_runs(streams: DataFrame) -> DataFrame:
+    """Ids of runs with a stream, whatever its name, that holds the opt-out marker (raw bytes)."""
     cond = F.lit(False)
     for marker in OPT_OUT_MARKERS:
         cond = cond | T.contains_bytes(F.col("content"), marker)
-    return s.filter(cond).select(F.col("invocation_id").alias("id")).distinct()
+    return streams.filter(cond).select(F.col("invocation_id").alias("id")).distinct()
 
 
 def drop_opted_out(feed: DataFrame, streams: DataFrame) -> DataFrame:
@@ -182,24 +181,25 @@ def new_blobs(prepared: DataFrame, pool: DataFrame, stored_at) -> DataFrame:
 
 
 def one_row_per_run(runs: DataFrame) -> DataFrame:
-    """One feed row per id: an ended one before a pending one, then the earliest start, then by value.
+    """One feed row per id: the first by start, status, session, command and exit code, missing values last.
 
     Attempt, outcome and session of a run then come from the same delivery.
     """
-    plain = [f.name for f in runs.schema if f.dataType.typeName() != "map" and f.name not in ("id", "timestamp")]
-    order = Window.partitionBy("id").orderBy(F.col("status") == "pending", "timestamp", *plain)
+    first = ["timestamp", "status", "session_id", "cmd", "exit_code"]
+    rest = [f.name for f in runs.schema if f.dataType.typeName() != "map" and f.name not in ("id", *first)]
+    order = Window.partitionBy("id").orderBy(*[F.col(c).asc_nulls_last() for c in first + rest])
     return runs.withColumn("_row", F.row_number().over(order)).filter("_row = 1").drop("_row")
 
 
 def admitted_runs(feed: DataFrame, streams: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Valid runs that pass every gate, with redacted command and derived executable.
 
-    Gates, in order: the id is not stored yet; no standard stream carries
-    the opt-out marker; the raw command is neither sensitive nor noise.
+    Gates, in order: the id is not stored yet; no stream carries the
+    opt-out marker; the raw command is neither sensitive nor noise.
     """
     runs = valid_feed(feed)
     runs = runs.join(stored_ids.select("id"), "id", "left_anti")
-    runs = runs.join(opted_out_runs(streams, standard_only=True), "id", "left_anti")
+    runs = runs.join(opted_out_runs(streams), "id", "left_anti")
     runs = runs.filter(~PV.is_sensitive(F.col("cmd")) & ~PV.is_noise(F.col("cmd")))
     redacted = PV.redact(F.col("cmd"))
     return (one_row_per_run(runs).withColumn("cmd", redacted)

@@ -10,10 +10,16 @@ Layout under a root folder::
 Reads union both tiers by column name.  Appends are idempotent: rows whose
 key the table already holds are dropped by an anti-join before writing, so
 a retried or replayed job adds nothing.  There is one writer per store.
+
+Partitions are replaced by way of ``<root>/data/replacing`` (see
+:meth:`Store.replace_partitions`), so a job that stops part-way leaves every
+row readable once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,21 +37,26 @@ PARTITION_COLUMN["blobs"] = "stored_date"
 PARTITION_COLUMN["runs"] = "date"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as it takes it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop-compatible file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return fs.exists(p)
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """Paths directly below a folder; none if it does not exist."""
+    fs, p = _file_system(spark, path)
+    return sorted(f.getPath().toString() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def _has_data(spark: SparkSession, path: str) -> bool:
-    if not path_exists(spark, path):
-        return False
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return len(fs.listStatus(p)) > 0
+    return bool(children(spark, path))
 
 
 def key_columns(table: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -91,15 +102,21 @@ class Store:
         return f"{self.root}/data/{table}"
 
     # ------------------------------------------------------------ reads --
-    def read_tier(self, table: str, tier: str) -> DataFrame:
-        path = self.tier_path(table, tier)
-        if not _has_data(self.spark, path):
-            return self.spark.createDataFrame([], schema_of(table))
+    def _read(self, table: str, path: str) -> DataFrame:
         schema = schema_of(table)
         part = PARTITION_COLUMN.get(table)
         if part and part not in schema.fieldNames():
             schema = schema.add(part, "date")
-        df = self.spark.read.schema(schema).option("basePath", path).parquet(path)
+        if not _has_data(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", path).parquet(path)
+
+    def read_tier(self, table: str, tier: str) -> DataFrame:
+        """A table's rows in one tier; partitions being replaced are read from their replacement."""
+        df = self._read(table, self.tier_path(table, tier))
+        for folder in self._replacing(table, tier):
+            values = self._replaced_values(folder)
+            df = df.filter(~F.col(PARTITION_COLUMN[table]).isin(values)).unionByName(self._read(table, f"{folder}/rows"))
         return df.select(*columns_of(table))
 
     def files(self, table: str, tier: str) -> DataFrame:
@@ -166,8 +183,7 @@ class Store:
             return
         view = invocations(self.table("attempts"), self.table("outcomes"), dates=cond,
                            outcomes_share_dates=True)
-        staged = self.stage("runs", view)
-        self.replace_partitions("runs", staged)
+        self.replace_partitions("runs", view)
 
     def refresh_touched(self, rows: DataFrame) -> None:
         """Refresh the materialized view for the dates present in ``rows``, if kept."""
@@ -185,6 +201,7 @@ class Store:
                    mode: str = "append") -> None:
         """Write rows as they are (no key check), partitioned by date when dated."""
         self._check_writable()
+        self.finish_replacements(table, tier)
         out = rows.select(*columns_of(table))
         part = PARTITION_COLUMN.get(table)
         if part == "stored_date":
@@ -198,26 +215,76 @@ class Store:
             w = w.partitionBy(part)
         w.parquet(self.tier_path(table, tier))
 
-    def replace_partitions(self, table: str, rows: DataFrame, tier: str = "recent") -> None:
-        """Replace the partitions that ``rows`` touch, leaving all others alone.
+    def replace_partitions(self, table: str, rows: DataFrame, tier: str = "recent", emptied: list | None = None,
+                           parts: int | None = None) -> None:
+        """Replace the partitions that ``rows`` touch and empty those named, leaving all others alone.
+
+        ``rows`` may read the very partitions being replaced.  They are first
+        written to a folder of their own, which nobody reads until a notice in
+        it says that it is whole.  From then on readers take its partitions
+        from there, while Spark overwrites them in the table.  Then the notice
+        goes, and the folder with it.  After a stop at any step, readers see
+        either the old rows or the new ones, and the next write to the table
+        first brings the replacement to its end.
 
-        ``rows`` must not read the partitions being replaced; stage it first.
-        Spark's dynamic partition overwrite swaps each touched partition's
-        files at commit. Rows are range-partitioned by partition and key, so
-        small partitions become one file and large ones are written by many tasks.
+        Rows are range-partitioned by partition and key into ``parts`` files,
+        by default as many as adaptive execution finds fit.
         """
+        self._check_writable()
+        self.finish_replacements(table, tier)
         part = PARTITION_COLUMN[table]
         out = rows.select(*columns_of(table))
         if part == "stored_date":
             out = out.withColumn(part, utc_date(F.col("stored_at")))
-        out = out.repartitionByRange(part, *[k for k in TABLE_KEYS.get(table, ()) if k in out.columns])
-        self.write_rows_raw(table, out, tier)
-
-    def write_rows_raw(self, table: str, out: DataFrame, tier: str) -> None:
-        self._check_writable()
+        keys = [part, *[k for k in TABLE_KEYS.get(table, ()) if k in out.columns]]
+        folder = f"{self._replacing_path(table, tier)}/{uuid.uuid4().hex}"
+        (out.repartitionByRange(parts, *keys) if parts else out.repartitionByRange(*keys)).write.partitionBy(part).parquet(f"{folder}/rows")
+        held = [r[0] for r in self._read(table, f"{folder}/rows").select(part).distinct().collect()]
+        values = sorted({*held, *(emptied or [])})
+        if values:
+            self.spark.createDataFrame([(v,) for v in values], "value DATE").coalesce(1).write.parquet(f"{folder}/values")
+            self._notice(folder, "whole")
+            self._overwrite(table, tier, folder, parts)
+            self._remove(f"{folder}/whole")
+        self._remove(folder)
+
+    def _overwrite(self, table: str, tier: str, folder: str, parts: int | None = None) -> None:
+        """Bring the table's own partitions in line with a whole replacement; repeating it changes nothing."""
         part = PARTITION_COLUMN[table]
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(self.tier_path(table, tier)))
+        rows = self._read(table, f"{folder}/rows")
+        keys = [part, *[k for k in TABLE_KEYS.get(table, ()) if k in rows.columns]]
+        held = {r[0] for r in rows.select(part).distinct().collect()}
+        if held:
+            ((rows.repartitionByRange(parts, *keys) if parts else rows.repartitionByRange(*keys))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(self.tier_path(table, tier)))
+        self._clear(table, [v for v in self._replaced_values(folder) if v not in held], tier)
+
+    def finish_replacements(self, table: str, tier: str = "recent") -> None:
+        """Bring replacements to their end that an earlier job left whole but unfinished."""
+        for folder in self._replacing(table, tier):
+            self._overwrite(table, tier, folder)
+            self._notice(folder, "done")
+
+    def _replacing_path(self, table: str, tier: str) -> str:
+        return f"{self.root}/data/replacing/{tier}/{table}"
+
+    def _replacing(self, table: str, tier: str) -> list[str]:
+        """Folders of replacements that readers must follow: whole and not done."""
+        folders = children(self.spark, self._replacing_path(table, tier))
+        notices = {f: {p.rsplit("/", 1)[-1] for p in children(self.spark, f)} for f in folders}
+        return [f for f, names in notices.items() if "whole" in names and "done" not in names]
+
+    def _replaced_values(self, folder: str) -> list:
+        return [r["value"] for r in self.spark.read.schema("value DATE").parquet(f"{folder}/values").collect()]
+
+    def _notice(self, folder: str, name: str) -> None:
+        fs, p = _file_system(self.spark, f"{folder}/{name}")
+        fs.createNewFile(p)
+
+    def _remove(self, path: str) -> None:
+        """Remove what this very call of a writer has made."""
+        fs, p = _file_system(self.spark, path)
+        fs.delete(p, True)
 
     def clear_partitions(self, table: str, values: list, tier: str = "recent") -> None:
         """Empty whole partitions with Spark SQL's static-partition INSERT OVERWRITE.
@@ -227,9 +294,12 @@ class Store:
         dropped (an external table's files stay).
         """
         self._check_writable()
+        self.finish_replacements(table, tier)
+        self._clear(table, values, tier)
+
+    def _clear(self, table: str, values: list, tier: str) -> None:
         if not values:
             return
-        import uuid
         part = PARTITION_COLUMN[table]
         path = self.tier_path(table, tier)
         name = f"runlog_clear_{uuid.uuid4().hex[:12]}"

@@ -121,7 +121,12 @@ def test_one_feed_row_per_run(spark):
     feed = rows_of(spark, "run_feed", {**base, "status": "pending"}, {**base, "status": "completed", "exit_code": 3, "duration_ms": 5},
                    {**base, "status": "completed", "exit_code": 4, "timestamp": dt.datetime(2024, 3, 2)})
     none = rows_of(spark, "feed_streams")
-    assert [(r["status"], r["exit_code"]) for r in FD.admitted_runs(feed, none, spark.createDataFrame([], "id STRING")).collect()] == [("completed", 3)]
+    nothing = spark.createDataFrame([], "id STRING")
+    assert [(r["status"], r["exit_code"]) for r in FD.admitted_runs(feed, none, nothing).collect()] == [("completed", 3)]
+    earlier = rows_of(spark, "run_feed", {**base, "status": "pending", "timestamp": dt.datetime(2024, 2, 1)})
+    assert [r["status"] for r in FD.admitted_runs(feed.unionByName(earlier), none, nothing).collect()] == ["pending"]
+    marker = rows_of(spark, "feed_streams", {"invocation_id": "r", "stream": "debug", "content": b"x\x1b]runlog;nosave\x07"})
+    assert FD.admitted_runs(feed, marker, nothing).count() == 0
 
 
 def test_no_run_ids_mean_no_filter(spark):
