@@ -59,30 +59,65 @@ def test_run_status_matches_python(spark, request, folder):
     assert got == want
 
 
-def test_late_stream_of_admitted_run_is_stored(spark):
-    """A stream that lands after its run was admitted still becomes an output."""
-    import tempfile
+FEED = ("session_id", "s"), ("client_id", "u@h"), ("cmd", "make"), ("status", "completed"), ("exit_code", 0)
+MARKER = b"\x1b]runlog;nosave\x07"
 
+
+def _land(spark, landing, epoch, runs=(), streams=()):
+    """Write one micro-batch of runs (id, start) and of their streams, all made up."""
     from runlog.schemas import schema_of
+    cols = schema_of("run_feed").fieldNames()
+    rows = [{**dict(FEED), "id": i, "timestamp": at} for i, at in runs]
+    spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema_of("run_feed")).write.parquet(f"{landing}/run_feed/epoch={epoch}")
+    spark.createDataFrame([(i, name, bytearray(b)) for i, name, b in streams], schema_of("feed_streams")).write.parquet(f"{landing}/feed_streams/epoch={epoch}")
+
+
+def test_runs_and_streams_arrive_in_any_order(spark):
+    from runlog.session import scratch_path
+    from runlog.sources.store import Store
+    from runlog.streaming import jobs as J
+
+    at, base = dt.datetime(2024, 3, 30, 10), scratch_path(spark, "test-landing")
+    store, landing, when = Store(spark, f"{base}/store"), f"{base}/landing", dt.datetime(2024, 3, 31)
+
+    def stored():
+        return (sorted(r["id"] for r in store.table("attempts").collect()),
+                sorted((r["invocation_id"], r["stream"]) for r in store.table("outputs").collect()))
+
+    batches = [
+        # a has its stream, b has none yet, c's came before c; e carries the marker
+        ({"a": at, "b": at, "e": at}, [("a", "stdout", b"1"), ("c", "stdout", b"2"), ("e", "debug", MARKER), ("unknown", "stdout", b"3")]),
+        # b's stream and c arrive; a gets a second stream, and one that it has
+        ({"c": at, "a": at}, [("b", "stderr", b"4"), ("a", "stderr", b"5"), ("a", "stdout", b"1")]),
+        # the marker of a comes late, e is delivered again, d is old enough against f
+        ({"d": at, "e": at, "f": at + dt.timedelta(hours=2)}, [("a", "stdout", MARKER)]),
+    ]
+    want = [(["a"], [("a", "stdout")]),
+            (["a", "b", "c"], [("a", "stderr"), ("a", "stdout"), ("b", "stderr"), ("c", "stdout")]),
+            (["b", "c", "d"], [("b", "stderr"), ("c", "stdout")])]
+    for epoch, ((runs, streams), expected) in enumerate(zip(batches, want)):
+        _land(spark, landing, epoch, runs.items(), streams)
+        for _ in range(2):  # a micro-batch may run again
+            J.ingest_landed(store, landing, epoch, when)
+            assert stored() == expected
+    J.flush_ingest(store, landing, when)
+    assert stored() == (["b", "c", "d", "f"], want[2][1])
+    _land(spark, landing, 3, [("a", at), ("e", at)], [("f", "stdout", b"6")])  # withdrawn and refused runs stay out
+    J.ingest_landed(store, landing, 3, when)
+    assert stored() == (["b", "c", "d", "f"], [*want[2][1], ("f", "stdout")])
+
+
+def test_a_batch_reads_no_streams_that_are_done(spark, monkeypatch):
+    from runlog.session import scratch_path
     from runlog.sources.store import Store
     from runlog.streaming import jobs as J
 
-    root = tempfile.mkdtemp(prefix="runlog-late-")
-    store = Store(spark, f"{root}/store")
-    landing = f"{root}/landing"
-    # A made-up run and its output, delivered in two steps.
-    feed = spark.createDataFrame(
-        [("r1", "s1", dt.datetime(2024, 3, 30, 10, 0), 1200, "/w", "make", None, "pid:1", 0,
-          "completed", None, "u@h", "h", "u", None, None, None)], schema_of("run_feed"))
-    feed.write.parquet(f"{landing}/run_feed/epoch=0")
-    when = dt.datetime(2024, 3, 31)
-    J.flush_ingest(store, landing, now=when)
-    assert store.table("attempts").count() == 1
-    assert store.table("outputs").count() == 0
-    streams = spark.createDataFrame([("r1", "stdout", bytearray(b"done\n"))], schema_of("feed_streams"))
-    streams.write.parquet(f"{landing}/feed_streams/epoch=0")
-    J.ingest_landed(store, landing, now=when, ready_only=True)
-    assert store.table("attempts").count() == 1
-    assert [r["stream"] for r in store.table("outputs").collect()] == ["stdout"]
-    J.ingest_landed(store, landing, now=when, ready_only=True)
-    assert store.table("outputs").count() == 1
+    at, base, read = dt.datetime(2024, 3, 30, 10), scratch_path(spark, "test-landing"), []
+    store, landed = Store(spark, f"{base}/store"), J.landed
+    monkeypatch.setattr(J, "landed", lambda s, folder, table, epochs: read.append((table, tuple(epochs))) or landed(s, folder, table, epochs))
+    for epoch in range(3):
+        _land(spark, base, epoch, [(f"r{epoch}", at)], [(f"r{epoch}", "stdout", b"x")])
+        read.clear()
+        J.ingest_landed(store, base, epoch, at)
+        assert set(read) == {("run_feed", (epoch,)), ("feed_streams", (epoch,))}
+    assert store.table("attempts").count() == 3
