@@ -28,4 +28,5 @@ def stream_run_status(spark: SparkSession, path: str) -> DataFrame:
     attempts = J.read_stream(spark, path, "attempts", "attempts.parquet")
     outcomes = J.read_stream(spark, path, "outcomes", "outcomes.parquet")
     J.run_status(attempts, outcomes, f"{base}/sink", f"{base}/checkpoint").awaitTermination()
-    return J.final_status(J.read_sink(spark, f"{base}/sink", J.STATUS_SCHEMA))
+    J.finish_status(spark, f"{base}/sink")
+    return J.read_sink(spark, f"{base}/sink", J.STATUS_SCHEMA)

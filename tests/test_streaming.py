@@ -59,6 +59,38 @@ def test_run_status_matches_python(spark, request, folder):
     assert got == want
 
 
+def test_final_states_come_once_over_restarts(spark):
+    """A recovered end is not emitted while the real one may still come; files arrive in four runs of the job."""
+    from runlog.schemas import schema_of
+    from runlog.session import scratch_path
+    from runlog.streaming import jobs as J
+
+    base, at = scratch_path(spark, "test-status"), dt.datetime(2024, 3, 1, 10)
+
+    def land(name, starts=(), ends=()):
+        hour = dt.timedelta(hours=1)
+        for table, rows in (("attempts", [{"id": i, "timestamp": at + h * hour} for i, h in starts]),
+                            ("outcomes", [{"attempt_id": i, "completed_at": at + h * hour, "exit_code": e, "metadata": {"recovery": "{}"} if e is None else None} for i, h, e in ends])):
+            cols = schema_of(table).fieldNames()
+            spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema_of(table)).coalesce(1).write.mode("append").parquet(f"{base}/{table}")
+
+    def emitted():
+        J.run_status(*(J.read_stream(spark, f"{base}/{t}", t) for t in ("attempts", "outcomes")), f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+        return sorted(map(tuple, J.read_sink(spark, f"{base}/sink", J.STATUS_SCHEMA).collect()))
+
+    land("first", [("a", 0), ("b", 0), ("lost", 0)], [("a", 1, None), ("b", 1, 0)])
+    assert emitted() == []
+    land("second", [("c", 5)], [("a", 6, 7)])
+    assert emitted() == []
+    land("third", [("d", 60)], [("d", 61, 0)])
+    done = [("a", "completed", 7), ("b", "completed", 0), ("lost", "orphaned", None)]
+    assert [r for r in emitted() if r[0] != "c"] == done
+    assert [r for r in emitted() if r[0] != "c"] == done
+    for _ in range(2):
+        J.finish_status(spark, f"{base}/sink")
+    assert sorted(map(tuple, J.read_sink(spark, f"{base}/sink", J.STATUS_SCHEMA).collect())) == sorted([*done, ("c", "orphaned", None), ("d", "completed", 0)])
+
+
 FEED = ("session_id", "s"), ("client_id", "u@h"), ("cmd", "make"), ("status", "completed"), ("exit_code", 0)
 MARKER = b"\x1b]runlog;nosave\x07"
 
