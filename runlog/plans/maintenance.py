@@ -78,3 +78,27 @@ def promote_staged(spark: SparkSession, path: str, client: str = "ci@runner-pool
     t = load_tables(spark, path)
     return ST.promotion_plan(t.staging, t.attempts, client=client).select(
         "id", "client_id", "cmd", "timestamp", "exit_code", "tag", "stdout_bytes")
+
+
+def compact_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """Files of each session, table and day that are due to become one."""
+    return M.session_merges(spark.read.parquet(f"{path}/store_files.parquet"))
+
+
+COMPACT_SESSIONS_SQL = """
+WITH ranked AS (SELECT *, row_number() OVER g AS n FROM store_files
+                WINDOW g AS (PARTITION BY tier, table_name, date, session_id, compacted ORDER BY modified_at DESC, path DESC)),
+chosen AS (SELECT *, count(*) OVER g AS merge_files, CAST(sum(size_bytes) OVER g AS BIGINT) AS merge_bytes
+           FROM ranked WHERE compacted OR n > 50 WINDOW g AS (PARTITION BY tier, table_name, date, session_id, compacted))
+SELECT path, CASE WHEN compacted THEN 'compacted' ELSE 'raw' END AS kind, merge_files, merge_bytes
+FROM chosen WHERE merge_files >= CASE WHEN compacted THEN 10 ELSE 2 END"""
+
+
+def compaction_groups(spark: SparkSession, path: str) -> DataFrame:
+    """Each file of a store with the group of files it is to be merged with, near a target of 1 MB."""
+    return M.merge_groups(spark.read.parquet(f"{path}/store_files.parquet"), 1 << 20).select("path", "merge_group")
+
+
+COMPACTION_GROUPS_SQL = """
+SELECT path, CAST((sum(size_bytes) OVER (PARTITION BY tier, table_name, date ORDER BY path) - size_bytes) // 1048576 AS INT) AS merge_group
+FROM store_files"""

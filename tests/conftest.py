@@ -19,6 +19,7 @@ from runlog.session import build_session
 TABLES = [
     "attempts", "outcomes", "shell_sessions", "outputs", "blobs", "diagnostics",
     "run_feed", "feed_streams", "staging", "live_runners", "output_chunks", "format_rules",
+    "tool_logs", "store_files", "foreign_logs", "late_streams",
 ]
 
 
