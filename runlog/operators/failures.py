@@ -53,16 +53,16 @@ def failure_log_lines(runs: DataFrame, outputs: DataFrame, blobs: DataFrame, min
 
 
 # What is known of a run when it starts, from the broadest group of earlier runs to the narrowest.
-FAILURE_GROUPS = (("cmd",), ("cmd", "cwd"), ("cmd", "cwd", "client_id"))
+FAILURE_GROUPS = (("executable",), ("cmd",))
 
 
-def failure_probability(history: DataFrame, started: DataFrame, weight: float = 10.0, groups=FAILURE_GROUPS) -> DataFrame:
+def failure_probability(history: DataFrame, started: DataFrame, weight: float = 20.0, groups=FAILURE_GROUPS) -> DataFrame:
     """How likely each started run is to fail, from the ended runs in ``history``: id and failure_probability.
 
     The failed share of a group of runs is pulled towards that of the broader
     group around it, as if ``weight`` runs of that share were added.  A command
-    that ran often is judged by its own past, a new one by that of all runs,
-    and no probability is 0 or 1.  Ends of started runs are not looked at.
+    that ran often is judged by its own past, a new one by that of its program
+    or of all runs, and no probability is 0 or 1.  Ends of started runs are not looked at.
     """
     ended = history.filter("exit_code is not null").withColumn("_failed", (F.col("exit_code") != 0).cast("int"))
     overall = ended.agg((F.coalesce(F.sum("_failed"), F.lit(0)) + 0.5).alias("_f"), (F.count(F.lit(1)) + 1).alias("_n"))

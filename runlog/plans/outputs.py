@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlog.operators import outputs as O
+from runlog.operators import search as SE
 from runlog.operators.runs import latest_with_output as _latest
 from runlog.plans.params import as_of, today
 from runlog.plans.runs import INVOCATIONS_SQL
+from runlog.session import scratch_path
 from runlog.sources.tables import load_tables
 
 DISTINCT_OUTPUTS_SQL = "SELECT DISTINCT ON (id) * FROM outputs"
@@ -261,3 +263,10 @@ GARBAGE_BLOBS_SQL = """
 SELECT content_hash, CAST(octet_length(content) AS BIGINT) AS byte_length, stored_at FROM blobs
 WHERE stored_at < TIMESTAMPTZ '2024-03-01 23:59:59+00'
   AND content_hash NOT IN (SELECT content_hash FROM outputs)"""
+
+
+def search_index(spark: SparkSession, path: str) -> DataFrame:
+    """Build the word index of all captured output, and return it."""
+    t, folder = load_tables(spark, path), scratch_path(spark, "search")
+    SE.add_outputs(t.outputs, t.blobs, folder)
+    return SE.index_table(spark, folder)
