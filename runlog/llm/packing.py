@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from runlog.llm.frames import running_sum, saved
 
 #: Characters tokenized at a time, and words whose ids a Python worker remembers.
-SLICE, REMEMBERED = 1 << 19, 1_000_000
+SLICE, REMEMBERED = 1 << 19, 300_000
 #: Characters of short texts whose new words are looked up together, and words in one text for the tokenizer, which is fastest on short ones.
-TOGETHER, AT_ONCE = 1 << 22, 400
+TOGETHER, AT_ONCE = 1 << 21, 400
 #: Token ids returned at a time.
 BATCH_IDS = 1 << 20
 
