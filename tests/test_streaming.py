@@ -30,6 +30,26 @@ def test_follow_output_matches_python(spark, request, folder):
     assert sorted(got) == sorted(want)
 
 
+def test_follow_output_keeps_ranges_and_forgets_ended_runs(spark):
+    from runlog.session import scratch_path
+    from runlog.streaming import jobs as J
+    base, over = scratch_path(spark, "test-follow"), []
+
+    def follow(*chunks):
+        rows = [(i, n, f"{i}{n}\n") for i, n in chunks]
+        spark.createDataFrame(rows, "invocation_id STRING, seq BIGINT, text STRING").coalesce(1).write.mode("append").parquet(f"{base}/chunks")
+        J.follow_output(J.read_stream(spark, f"{base}/chunks", "output_chunks"), f"{base}/sink", f"{base}/checkpoint",
+                        ended=lambda: spark.createDataFrame([(i,) for i in over], "invocation_id STRING")).awaitTermination()
+        seen = spark.read.schema(J.SEEN_SCHEMA).parquet(J.children(spark, f"{base}/sink-seen")[-1])
+        return (sorted(r["line"] for r in J.read_sink(spark, f"{base}/sink", J.FOLLOW_SCHEMA).collect()), sorted(map(tuple, seen.collect())))
+
+    lines, seen = follow(("a", 0), ("a", 1), ("a", 1), ("a", 4), ("b", 2))
+    assert lines == ["a0", "a1", "a4", "b2"] and seen == [("a", 0, 1), ("a", 4, 4), ("b", 2, 2)]
+    over.append("b")
+    lines, seen = follow(("a", 1), ("a", 3), ("a", 2), ("b", 3), ("b", 2))
+    assert lines == ["a0", "a1", "a2", "a3", "a4", "b2", "b3"] and seen == [("a", 0, 4)]
+
+
 def _naive(ts):
     return ts.replace(tzinfo=None) if ts is not None and ts.tzinfo else ts
 
