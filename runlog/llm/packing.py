@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from runlog.llm.frames import running_sum, saved
 
 #: Characters tokenized at a time, and words whose ids a Python worker remembers.
-SLICE, REMEMBERED = 1 << 19, 300_000
+SLICE, REMEMBERED = 1 << 19, 700_000
 #: Characters of short texts whose new words are looked up together, and words in one text for the tokenizer, which is fastest on short ones.
 TOGETHER, AT_ONCE = 1 << 21, 400
 #: Token ids returned at a time.
@@ -38,7 +38,9 @@ class Encoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        #: Ids of words met lately, and of those met before them: words that come again stay, others are forgotten.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         #: Of each id, whether its token starts with a space (in byte-level BPE files: Ġ).
         self.led = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.led[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "Ġ"]] = True
@@ -72,10 +74,11 @@ class Encoder:
         split = pc.split_pattern(pa.array(texts, pa.string()), " ")
         ends, numbered = split.offsets.to_numpy(), split.values.dictionary_encode()
         word, names = numbered.indices.to_numpy().copy(), numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if missing := [x for x in names if x and x not in self.known]:
-            if len(self.known) + len(missing) > REMEMBERED:
-                self.known.clear()
-                missing = [x for x in names if x]
+        missing = [x for x in names if x and x not in self.known]
+        if len(self.known) + len(missing) > REMEMBERED // 2:
+            self.known, self.older, missing = {}, self.known, [x for x in names if x]
+        self.known.update((x, self.older[x]) for x in missing if x in self.older)
+        if missing := [x for x in missing if x not in self.known]:
             self.known.update(zip(missing, self._words(missing), strict=True))
         # Spaces in a row go together, so a text with an empty word after its first one is tokenized whole.
         blank = np.flatnonzero(word == names.index("")) if "" in names else np.empty(0, np.int64)
