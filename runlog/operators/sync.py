@@ -7,7 +7,8 @@ Scopes: ``local`` (this store), ``caches`` (pulled copies of other stores),
 Push and pull copy, per table, the rows whose key the target lacks.  Only
 inserts travel.  Children (outcomes, outputs, diagnostics) follow a
 qualifying parent attempt, so an interrupted sync is finished by running it
-again, and a second run copies nothing.
+again, and a second run copies nothing.  Digests per date tell which dates
+need comparing at all.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from runlog.functions.metadata import is_recovered
 from runlog.operators.runs import invocations
 from runlog.schemas import TABLE_KEYS, columns_of
 from runlog.functions.utc import utc_lit
+from runlog.sources.store import DATE_BOUND_TABLES
 
 SYNC_TABLES = ("attempts", "outcomes", "outputs", "diagnostics", "shell_sessions")
 # Column of each child table that names its parent attempt.
@@ -83,18 +85,44 @@ def _keyed(table: str, df: DataFrame) -> tuple[DataFrame, list[str]]:
     return df, keys
 
 
-def rows_target_lacks(table: str, rows: DataFrame, target_rows: DataFrame) -> DataFrame:
-    """Distinct rows whose key the target lacks (identical rows once).
+def date_digests(table: str, rows: DataFrame) -> DataFrame:
+    """Per date, the number of rows and sums over hashes of their keys, whatever the order of the rows.
 
-    For tables whose key fixes the date partition, only the target's dates
-    present in ``rows`` are read.
+    Two stores with equal digests hold the same keys on that date.  Only key
+    columns are read, and one row per task and date is shuffled.
     """
-    from runlog.sources.store import DATE_BOUND_TABLES
+    keyed, keys = _keyed(table, rows)
+    sums = []
+    for seed in (1, 2):
+        hashed = F.xxhash64(F.lit(seed), *keys)
+        # Halves of 32 bits, so that their sums don't overflow.
+        sums += [F.sum(hashed.bitwiseAND(F.lit(0xFFFFFFFF))), F.sum(F.shiftrightunsigned(hashed, 32))]
+    return keyed.groupBy("date").agg(F.count(F.lit(1)).alias("rows"), *[x.alias(f"sum_{i}") for i, x in enumerate(sums)])
+
+
+def differing_dates(source, target) -> dict[str, list]:
+    """Per table, the dates on which ``source`` has rows and its keys are not just those of ``target``."""
+    found = None
+    for table in DATE_BOUND_TABLES:
+        part = (date_digests(table, source.table(table)).subtract(date_digests(table, target.table(table)))
+                .select(F.lit(table).alias("table"), "date"))
+        found = part if found is None else found.unionByName(part)
+    dates = {table: [] for table in DATE_BOUND_TABLES}
+    for row in found.collect():
+        dates[row["table"]].append(row["date"])
+    return dates
+
+
+def _on_dates(rows: DataFrame, dates: list) -> DataFrame:
+    """Rows of the given dates, None standing for rows without one."""
+    wanted = F.col("date").isin([d for d in dates if d is not None])
+    return rows.filter(wanted | F.col("date").isNull() if None in dates else wanted)
+
+
+def rows_target_lacks(table: str, rows: DataFrame, target_rows: DataFrame) -> DataFrame:
+    """Distinct rows whose key the target lacks (identical rows once)."""
     rk, keys = _keyed(table, distinct_full_rows(rows))
     tk, _ = _keyed(table, target_rows)
-    if table in DATE_BOUND_TABLES:
-        dates = [r["date"] for r in rows.select("date").distinct().collect()]
-        tk = tk.filter(F.col("date").isin(dates)) if dates else tk.limit(0)
     return rk.join(tk.select(*keys).distinct(), keys, "left_anti").select(*columns_of(table))
 
 
@@ -103,16 +131,19 @@ def sync_delta(source, target, attempt_filter=None, session_filter=None) -> dict
 
     ``attempt_filter`` selects the qualifying attempts; children follow them.
     Sessions qualify through ``session_filter`` when given (pull), otherwise
-    by being used by a qualifying attempt (push).
+    by being used by a qualifying attempt (push).  Dates on which both stores
+    hold the same keys are left out before rows are compared.
     """
+    dates = differing_dates(source, target)
     attempts = source.table("attempts")
     if attempt_filter is not None:
         attempts = attempts.filter(attempt_filter)
     ids = attempts.select("id").distinct()
-    delta = {"attempts": rows_target_lacks("attempts", attempts, target.table("attempts"))}
+    delta = {"attempts": rows_target_lacks("attempts", _on_dates(attempts, dates["attempts"]),
+                                           _on_dates(target.table("attempts"), dates["attempts"]))}
     for table, parent in PARENT_COLUMN.items():
-        rows = source.table(table).join(ids.withColumnRenamed("id", parent), parent, "left_semi")
-        delta[table] = rows_target_lacks(table, rows, target.table(table))
+        rows = _on_dates(source.table(table), dates[table]).join(ids.withColumnRenamed("id", parent), parent, "left_semi")
+        delta[table] = rows_target_lacks(table, rows, _on_dates(target.table(table), dates[table]))
     sessions = source.table("shell_sessions")
     if session_filter is not None:
         sessions = sessions.filter(session_filter)
