@@ -13,6 +13,8 @@ from runlog.llm.frames import let
 
 #: Alternatives that the query of one pattern may have; beyond, a part of it counts as unknown text.
 MOST_ALTERNATIVES = 64
+#: Matches of a text that are located together.
+BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -110,7 +112,6 @@ def matches(text: Column, rule: Rule, number: int) -> Column:
     def spans(found: Column) -> Column:
         parts = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), found.alias("hit"),
                              (F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else found).alias("part"))
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
         def step(state: Column, p: Column) -> Column:
             first = state["at"] + F.length(p["gap"])
@@ -119,7 +120,14 @@ def matches(text: Column, rule: Rule, number: int) -> Column:
             keep = F.coalesce(F.length(p["part"]) >= rule.least, F.lit(False))
             return F.struct(end.alias("at"), F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
 
-        return F.aggregate(parts, start, step, lambda s: s["spans"])
+        def add_block(state: Column, block: Column) -> Column:
+            return let(F.aggregate(block, F.struct(state["at"].alias("at"), none.alias("spans")), step),
+                       lambda done: F.struct(done["at"].alias("at"), F.concat(state["blocks"], F.array(done["spans"])).alias("blocks")))
+
+        # Each step copies the spans of its block only, so many matches take time in proportion.
+        blocks = let(parts, lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda first: F.slice(p, first, BLOCK)))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,number:int,end:int,kind:string>>>").alias("blocks"))
+        return F.aggregate(blocks, start, add_block, lambda s: F.flatten(s["blocks"]))
 
     return let(F.regexp_extract_all(text, pattern, F.lit(0)),
                lambda found: F.when(F.exists(found, lambda hit: F.length(hit) >= rule.least), spans(found)).otherwise(none))
