@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlog.llm.frames import broadcast_if_small, saved, stored
-from runlog.llm.hashing import U64, ngrams, words
+from runlog.llm.hashing import U64, mix, ngrams, words
 from runlog.llm.repeated_text import dealt, groups_of
 
 #: Words in a seed. All seeds are kept: 50 words with every fourth one changed still share 12.
 SEED = 3
-#: Seeds that a document shares with an earlier one, and equal words in a chain, below which they are taken for chance.
-LEAST_SEEDS, LEAST_CHAIN = 3, 5
+#: Equal words in a chain below which they are taken for chance.
+LEAST_CHAIN = 5
+#: Words from one seed to another that is joined with it where different documents have them first. Of 50 words or more,
+#: three quarters of them in their places, some are 5 in a row, or 3 and 3 with one word or four between.
+APART = 2, 4, 7
 #: Cost of each word that a chain skips in either document, and words looked at beyond its ends.
 GAP_COST, FLANK = 0.25, 24
 #: Bytes of text in one group of documents.
@@ -47,14 +50,19 @@ class Fenwick:
 
 
 def planes(values: np.ndarray) -> bytes:
-    """The numbers' first bytes, then their second ones and so on, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    """The numbers' first bytes, then their second ones and so on, compressed."""
+    data = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return np.int64(len(data)).tobytes() + pa.compress(data, codec="zstd", asbytes=True)
+
+
+def unpacked(data: pa.Buffer) -> pa.Buffer:
+    return pa.decompress(data[8:], int(np.frombuffer(data, np.int64, 1)[0]), codec="zstd")
 
 
 def numbers(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
     """What planes() made bytes of, row by row."""
     size = np.dtype(kind).itemsize
-    return [np.frombuffer(x.as_buffer(), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column]
+    return [np.frombuffer(unpacked(x.as_buffer()), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column]
 
 
 def first_seeds(texts: pa.Table) -> tuple[np.ndarray, ...]:
@@ -69,6 +77,34 @@ def first_seeds(texts: pa.Table) -> tuple[np.ndarray, ...]:
     return texts["doc_id"].to_numpy()[text[whole]], place[whole].astype(np.int32), number, seeds, first
 
 
+def first_rows(keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row, the row of the smallest document with the same key; and how many rows have that key."""
+    order = np.lexsort((places, docs, keys))
+    first = groups_of(keys[order])
+    size = np.diff(np.r_[first, len(order)])
+    owner, many = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    owner[order], many[order] = np.repeat(order[first], size), np.repeat(size, size)
+    return owner, many
+
+
+def seed_pairs(docs: np.ndarray, place: np.ndarray, number: np.ndarray, seeds: np.ndarray, shared: np.ndarray, other: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Pairs of shared seeds that no single document is the first to have: key, document, and 8 * place + distance.
+
+    The first document with both seeds of any other pair has them side by side, so
+    matching its seeds finds the pair already. Which pairs are left depends on their
+    words alone, so all documents with a pair agree.
+    """
+    out = []
+    for apart in APART:
+        a, b = number[:-apart], number[apart:]
+        near = (docs[:-apart] == docs[apart:]) & (place[apart:] - place[:-apart] == apart) & shared[a] & shared[b]
+        k = np.flatnonzero(near & ((other[a] != other[b]) | (there[b] - there[a] != apart)))
+        out.append((mix(seeds[a[k]] * U64(0xD6E8FEB86659FD93) + seeds[b[k]] + U64(apart)) >> U64(24), docs[k], place[k] * 8 + apart))
+    keys, docs, places = (np.concatenate(c) for c in zip(*out))
+    order = np.argsort(keys)
+    return keys[order], docs[order], places[order].astype(np.int32)
+
+
 def runs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Join matches that overlap on one diagonal: starts in both documents and length, in the order of x."""
     order = np.lexsort((x, x - y))
@@ -114,6 +150,23 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[list[tuple[int, int, int]]]:
     return out
 
 
+def chained(doc: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tuple]:
+    """Chains of matches: document, earlier document, starts of the runs in both, and their lengths."""
+    order = np.lexsort((other, doc))
+    doc, other, x, y = doc[order], other[order], x[order], y[order]
+    cut = np.r_[groups_of(doc, other) if len(doc) else order, len(doc)]
+    size, out = np.diff(cut), []
+    two = cut[:-1][size == 2]
+    # Two seeds alone are a chain only if the words between them cost less than a seed.
+    size[size == 2] = np.where(np.maximum(abs(x[two + 1] - x[two]), abs(y[two + 1] - y[two])) < SEED + SEED / GAP_COST, 2, 0)
+    for k in np.flatnonzero(size > 1):
+        a, b = cut[k], cut[k + 1]
+        for found in chains(x[a:b], y[a:b]):
+            if sum(r[2] for r in found) >= LEAST_CHAIN:
+                out.append((doc[a], other[a], *([int(r[k]) for r in found] for k in range(3))))
+    return out
+
+
 def common_row(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Words in the best alignment (longest common subsequence) of a with each beginning of b."""
     row = np.zeros(len(b) + 1, np.int64)
@@ -206,7 +259,9 @@ def fuzzy_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     and a similarity of at least percent are returned.
 
     Each seed is matched with the first document that has it, so a passage in n documents
-    gives n - 1 matches per seed and not one for each pair. Groups of documents send each
+    gives n - 1 matches per seed and not one for each pair. Common seeds of one passage may
+    so lead to many documents that share nothing else; pairs of such seeds are matched with
+    the first document that has the pair. Groups of documents send each
     seed once, however often they have it. Chains of matches are aligned
     where words differ; of the earlier document, only those words travel. Neighbouring chains with different
     documents make one passage, so one that is pieced together from several is found.
@@ -233,42 +288,64 @@ def fuzzy_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          "places": pa.array([planes(place[first[k]]) for k in own], pa.binary())})
 
     def find_first(table: pa.Table) -> pa.Table:
-        """Which seeds of each group an earlier document of another group has, and where."""
+        """Which seeds of each group an earlier document of another group has, and where; and which any other group has."""
         seeds = numbers(table["seeds"], np.uint64)
         cut, every = np.cumsum([len(x) for x in seeds])[:-1], np.concatenate(seeds)
         docs, places = np.concatenate(numbers(table["docs"], np.int64)), np.concatenate(numbers(table["places"], np.int32))
-        order = np.lexsort((docs, every))
-        first = groups_of(every[order])
-        owner = np.empty(len(order), np.int64)
-        owner[order] = np.repeat(order[first], np.diff(np.r_[first, len(order)]))
-        out = [(np.packbits(f).tobytes(), planes(docs[k[f]]), planes(places[k[f]])) for k, f in zip(np.split(owner, cut), np.split(docs[owner] < docs, cut))]
-        return pa.table({"part": table["part"], "bucket": table["bucket"], **{n: pa.array(c, pa.binary()) for n, c in zip(("flags", "docs", "places"), zip(*out))}})
+        owner, many = first_rows(every, docs, places)
+        out = [(planes(np.packbits(f)), planes(np.packbits(m)), planes(docs[k[f]]), planes(places[k[f]]))
+               for k, f, m in zip(np.split(owner, cut), np.split(docs[owner] < docs, cut), np.split(many > 1, cut))]
+        return pa.table({"part": table["part"], "bucket": table["bucket"], **{n: pa.array(c, pa.binary()) for n, c in zip(("flags", "shared", "docs", "places"), zip(*out))}})
 
     def chain(texts: pa.Table, firsts: pa.Table) -> pa.Table:
+        """Chains of a group's seeds with the first documents that have them; and, by bucket, the pairs of seeds that are left."""
         docs, place, number, seeds, first = first_seeds(texts)
-        other, there = docs[first], place[first]
+        other, there, shared = docs[first], place[first], np.zeros(len(seeds), bool)
+        shared[number[docs != other[number]]] = True
         order, bucket, cut = dealt(seeds, parts)
         at = {k: order[a:b] for k, a, b in zip(bucket.tolist(), cut, cut[1:])}
-        for k, flags, ids, places in zip(firsts["bucket"].to_pylist(), numbers(firsts["flags"], np.uint8), numbers(firsts["docs"], np.int64), numbers(firsts["places"], np.int32)):
+        for k, flags, many, ids, places in zip(firsts["bucket"].to_pylist(), *(numbers(firsts[c], t) for c, t in (("flags", np.uint8), ("shared", np.uint8), ("docs", np.int64), ("places", np.int32)))):
             earlier = at[k][np.unpackbits(flags, count=len(at[k])).astype(bool)]
             other[earlier], there[earlier] = ids, places
+            shared[at[k][np.unpackbits(many, count=len(at[k])).astype(bool)]] = True
+        keys, *pairs = seed_pairs(docs, place, number, seeds, shared, other, there)
         other, there = other[number], there[number]
         match = np.flatnonzero(other != docs)
-        match = match[np.lexsort((other[match], docs[match]))]
-        doc, other, x, y = docs[match], other[match], place[match], there[match]
-        cut, out = np.r_[groups_of(doc, other) if len(doc) else match, len(doc)], []
-        for k in np.flatnonzero(np.diff(cut) >= LEAST_SEEDS):
-            a, b = cut[k], cut[k + 1]
-            for found in chains(x[a:b], y[a:b]):
-                if sum(r[2] for r in found) >= LEAST_CHAIN:
-                    out.append((texts["part"][0].as_py(), doc[a], other[a], *([int(r[k]) for r in found] for k in range(3))))
-        kinds = (pa.int32(), pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3)
-        return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 6, kinds)], ["part", "doc_id", "other", "x", "y", "n"])
+        out = chained(docs[match], other[match], place[match], there[match])
+        order, bucket, cut = dealt(keys, parts)
+        left = [(k, *(planes(c[order[a:b]]) for c in (keys, *pairs))) for k, a, b in zip(bucket.tolist(), cut, cut[1:])]
+        rows = [(*r, *[None] * 4) for r in out] + [(*[None] * 5, *r) for r in left]
+        kinds = (pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3, pa.int32(), *[pa.binary()] * 3)
+        table = pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 9, kinds)], ["doc_id", "other", "x", "y", "n", "bucket", "pairs", "docs", "places"])
+        return table.add_column(0, "part", pa.array([texts["part"][0].as_py()] * len(rows), pa.int32()))
+
+    def match_pairs(table: pa.Table) -> pa.Table:
+        """The pairs of each group that an earlier document has: both documents, and the places in them."""
+        pairs = numbers(table["pairs"], np.uint64)
+        cut = np.cumsum([len(x) for x in pairs])[:-1]
+        docs, places = np.concatenate(numbers(table["docs"], np.int64)), np.concatenate(numbers(table["places"], np.int32))
+        owner, _ = first_rows(np.concatenate(pairs), docs, places)
+        found = [k[docs[owner[k]] < docs[k]] for k in np.split(np.arange(len(docs)), cut)]
+        return pa.table({"part": table["part"], **{n: pa.array([planes(c[k]) for k in found], pa.binary())
+                                                   for n, c in (("docs", docs), ("others", docs[owner]), ("places", places), ("there", places[owner]))}})
+
+    def chain_pairs(table: pa.Table) -> pa.Table:
+        doc, other, x, y = (np.concatenate(numbers(table[c], t)) for c, t in (("docs", np.int64), ("others", np.int64), ("places", np.int32), ("there", np.int32)))
+        apart, x, y = x % 8, x // 8, y // 8
+        out = chained(np.r_[doc, doc], np.r_[other, other], np.r_[x, x + apart], np.r_[y, y + apart])
+        kinds = (pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3)
+        chains = pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, kinds)], ["doc_id", "other", "x", "y", "n"])
+        return chains.add_column(0, "part", pa.array([table["part"][0].as_py()] * len(out), pa.int32()))
 
     seeds = by_part.applyInArrow(send_seeds, "bucket int, part int, seeds binary, docs binary, places binary")
-    firsts = seeds.groupBy("bucket").applyInArrow(find_first, "part int, bucket int, flags binary, docs binary, places binary")
+    firsts = seeds.groupBy("bucket").applyInArrow(find_first, "part int, bucket int, flags binary, shared binary, docs binary, places binary")
     matches = by_part.cogroup(firsts.groupBy("part"))
-    found = stored(matches.applyInArrow(chain, "part int, doc_id long, other long, x array<int>, y array<int>, n array<int>"), "chains")
+    chain_type = "part int, doc_id long, other long, x array<int>, y array<int>, n array<int>"
+    first_found = stored(matches.applyInArrow(chain, f"{chain_type}, bucket int, pairs binary, docs binary, places binary"), "chains")
+    pairs = (first_found.filter("bucket IS NOT NULL").select("bucket", "part", "pairs", "docs", "places").groupBy("bucket")
+             .applyInArrow(match_pairs, "part int, docs binary, others binary, places binary, there binary"))
+    more = stored(pairs.groupBy("part").applyInArrow(chain_pairs, chain_type), "chains")
+    found = first_found.filter("bucket IS NULL").select(*more.columns).unionByName(more)
     often = broadcast_if_small(saved(found.groupBy("other").agg(F.ceil(F.count("*") / ASKED).cast("int").alias("groups")).filter("groups > 1")))
 
     def home(doc: str, copy: str) -> Column:
