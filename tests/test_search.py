@@ -70,3 +70,11 @@ def test_a_word_is_looked_up_in_its_bucket(spark, small):
     S.add_outputs(t.outputs, t.blobs, folder)
     plan = S.search(t.outputs, folder, ["error"])._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [bucket" in plan
+
+
+def test_a_word_in_all_contents_is_dealt_to_several_tasks(spark, small, monkeypatch):
+    monkeypatch.setattr(S, "TASK_BYTES", 1000, raising=False)
+    blobs, folder = load_tables(spark, small).blobs.limit(0), scratch_path(spark, "test-search")
+    S.add_outputs(made_up(spark, [(k, f"error {k} error") for k in range(400)]), blobs, folder)
+    rows = S._read(spark, folder, "words", S.WORDS).filter("word = 'error'").select("hits", S.F.input_file_name().alias("file")).collect()
+    assert [r["hits"] for r in rows] == [2] * 400 and len({r["file"] for r in rows}) > 1
