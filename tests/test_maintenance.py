@@ -261,3 +261,12 @@ def test_compaction_plan_thresholds(spark):
     after = {r["date"]: r["files"] for r in M.compaction_plan(s, ["attempts"]).collect()}
     assert after == {dt.date(2024, 3, 1): 1, dt.date(2024, 3, 2): 1}
     assert s.table("attempts").count() == 130
+
+
+def test_merging_sorts_a_bounded_part_of_a_table_in_each_task(spark, small, monkeypatch):
+    monkeypatch.setattr(M, "SORT_BYTES", 100_000, raising=False)
+    store, rows = Store(spark, tempfile.mkdtemp()), load_tables(spark, small).attempts
+    store.write_rows("attempts", rows.withColumn("date", F.lit("2024-03-01").cast("date")))
+    assert all(r["rows_before"] == r["rows_after"] == rows.count() for r in M.compact_table(store, "attempts").collect())
+    assert store.files("attempts", "recent").count() > 1
+    assert sorted(r["id"] for r in store.table("attempts").collect()) == sorted(r["id"] for r in rows.collect())
