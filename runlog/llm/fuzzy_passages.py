@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlog.llm.frames import broadcast_if_small, saved, stored
-from runlog.llm.hashing import U64, mix, ngrams, words
+from runlog.llm.hashing import U64, mix, ngrams, text_buffer, words
 from runlog.llm.repeated_text import dealt, groups_of
 
 #: Words in a seed. All seeds are kept: 50 words with every fourth one changed still share 12.
@@ -65,6 +66,16 @@ def numbers(column: pa.ChunkedArray, kind) -> list[np.ndarray]:
     return [np.frombuffer(unpacked(x.as_buffer()), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for x in column]
 
 
+def steps(keys: np.ndarray) -> bytes:
+    """Sorted keys, each as its distance from the one before, which takes fewer bytes. Keys of one bucket are equal if their quotients by the number of buckets are."""
+    return planes(np.diff(keys, prepend=U64(0)))
+
+
+def rising(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """What steps() made bytes of, row by row."""
+    return [np.cumsum(x, dtype=np.uint64) for x in numbers(column, np.uint64)]
+
+
 def first_seeds(texts: pa.Table) -> tuple[np.ndarray, ...]:
     """Of each seed in a group of texts: document and place; its number among the distinct seeds; these, and where each is first."""
     texts = texts.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")]).combine_chunks()
@@ -105,19 +116,28 @@ def seed_pairs(docs: np.ndarray, place: np.ndarray, number: np.ndarray, seeds: n
     return keys[order], docs[order], places[order].astype(np.int32)
 
 
-def runs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Join matches that overlap on one diagonal: starts in both documents and length, in the order of x."""
-    order = np.lexsort((x, x - y))
-    x, y = x[order], y[order]
-    new = np.r_[True, (np.diff(x - y) != 0) | (np.diff(x) > SEED)]
-    first = np.flatnonzero(new)
-    last = np.r_[first[1:], len(x)] - 1
-    order = np.argsort(x[first], kind="stable")
-    return x[first][order], y[first][order], (x[last] - x[first] + SEED)[order]
+def joined(group: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join matches of one group that overlap on one diagonal: group, starts in both documents and length, by group and x."""
+    order = np.lexsort((x, x - y, group))
+    group, x, y = group[order], x[order], y[order]
+    first = np.flatnonzero(np.r_[True, (np.diff(group) != 0) | (np.diff(x - y) != 0) | (np.diff(x) > SEED)][: len(x)])
+    last = np.r_[first[1:], len(x)][: len(first)] - 1
+    order = np.lexsort((x[first], group[first]))
+    return group[first][order], x[first][order], y[first][order], (x[last] - x[first] + SEED)[order]
+
+
+def runs(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Join matches of two documents: starts in both and length, in the order of x."""
+    return joined(np.zeros(len(x), int), x, y)[1:]
 
 
 def chains(x: np.ndarray, y: np.ndarray) -> list[list[tuple[int, int, int]]]:
-    """Chain matches of two documents: lists of runs (start, start, length) that rise in both, best chains first.
+    """Chain matches of two documents: see linked()."""
+    return linked(*(a.tolist() for a in runs(x, y)))
+
+
+def linked(x: list[int], y: list[int], n: list[int]) -> list[list[tuple[int, int, int]]]:
+    """Chain runs of two documents: lists of runs (start, start, length) that rise in both, best chains first.
 
     The score of a run is its length, plus that of the best chain that ends before it in
     both documents, less GAP_COST for each word between. What a chain's end is worth
@@ -125,7 +145,6 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[list[tuple[int, int, int]]]:
     the second document's places finds the best one as runs come in the order of the
     first. Each run belongs to one chain.
     """
-    x, y, n = (a.tolist() for a in runs(x, y))
     ends = sorted({b + c for b, c in zip(y, n)})
     tree, score, before = Fenwick(len(ends)), [0.0] * len(x), [-1] * len(x)
     waiting = sorted(range(len(x)), key=lambda i: x[i] + n[i])
@@ -150,21 +169,37 @@ def chains(x: np.ndarray, y: np.ndarray) -> list[list[tuple[int, int, int]]]:
     return out
 
 
-def chained(doc: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray) -> list[tuple]:
+def lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """One list for each start; the last entry of starts is the end of all."""
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32()))
+
+
+def chained(doc: np.ndarray, other: np.ndarray, x: np.ndarray, y: np.ndarray) -> pa.Table:
     """Chains of matches: document, earlier document, starts of the runs in both, and their lengths."""
     order = np.lexsort((other, doc))
     doc, other, x, y = doc[order], other[order], x[order], y[order]
-    cut = np.r_[groups_of(doc, other) if len(doc) else order, len(doc)]
-    size, out = np.diff(cut), []
-    two = cut[:-1][size == 2]
-    # Two seeds alone are a chain only if the words between them cost less than a seed.
-    size[size == 2] = np.where(np.maximum(abs(x[two + 1] - x[two]), abs(y[two + 1] - y[two])) < SEED + SEED / GAP_COST, 2, 0)
-    for k in np.flatnonzero(size > 1):
-        a, b = cut[k], cut[k + 1]
-        for found in chains(x[a:b], y[a:b]):
+    pair = groups_of(doc, other) if len(doc) else order
+    group, x, y, n = joined(np.repeat(np.arange(len(pair)), np.diff(np.r_[pair, len(doc)])), x, y)
+    first = groups_of(group) if len(group) else group
+    size = np.diff(np.r_[first, len(group)])
+    # Most pairs of documents have one run, or two, which are one chain if the words between them cost less than either.
+    a, b = first[size == 2], first[size == 2] + 1
+    dx, dy = x[b] - x[a] - n[a], y[b] - y[a] - n[a]
+    near = (np.minimum(dx, dy) >= 0) & (GAP_COST * (dx + dy) < np.minimum(n[a], n[b])) & (n[a] + n[b] >= LEAST_CHAIN)
+    one = np.r_[first[size == 1], a[~near], b[~near]]
+    one, two = one[n[one] >= LEAST_CHAIN], a[near]
+    both = (two[:, None] + [0, 1]).ravel()
+    of, out = [], []
+    for k in np.flatnonzero(size > 2):
+        part = slice(first[k], first[k] + size[k])
+        for found in linked(x[part].tolist(), y[part].tolist(), n[part].tolist()):
             if sum(r[2] for r in found) >= LEAST_CHAIN:
-                out.append((doc[a], other[a], *([int(r[k]) for r in found] for k in range(3))))
-    return out
+                of.append(group[first[k]])
+                out.append(found)
+    more = np.array([r for c in out for r in c], np.int32).reshape(-1, 3).T
+    starts = np.cumsum(np.r_[0, np.ones(len(one), int), np.full(len(two), 2), np.array([len(c) for c in out], int)])
+    pair = pair[np.r_[group[one], group[two], np.array(of, int)]]
+    return pa.table({"doc_id": doc[pair], "other": other[pair], **{k: lists(np.r_[v[one], v[both], m], starts) for k, v, m in zip("xyn", (x, y, n), more)}})
 
 
 def common_row(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -193,12 +228,6 @@ def aligned(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.r_[aligned(a[:half], b[:cut]), aligned(a[half:], b[cut:])]
 
 
-def extension(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Equal words as far as two sequences go on alike, a different word costing two equal ones."""
-    same = a[: len(b)] == b[: len(a)]
-    return same[: int(np.r_[0, np.cumsum(np.where(same, 1, -2))].argmax())]
-
-
 def passages(found: np.ndarray, least_words: int, percent: int) -> list[tuple[int, int]]:
     """Stretches of least_words words or more of which at least percent are found, in order.
 
@@ -234,20 +263,110 @@ def passages(found: np.ndarray, least_words: int, percent: int) -> list[tuple[in
     return sorted(out)
 
 
-def word_codes(texts: pa.Table) -> dict[int, np.ndarray]:
-    """32-bit codes of the words of each document."""
+def word_codes(texts: pa.Table) -> tuple[np.ndarray, ...]:
+    """32-bit codes of all words; the documents in order; and where the words of each begin and end. Of rows with the same doc_id, the longest counts."""
     if not texts.num_rows:
-        return {}
+        return np.zeros(0, "<u4"), *[np.zeros(0, np.int64)] * 3
     texts = texts.combine_chunks()
     hashes, _, _, starts = words(texts["text"].chunk(0))
-    codes = (hashes >> U64(32)).astype("<u4")
-    return {d: codes[a:b] for d, a, b in zip(texts["doc_id"].to_pylist(), starts, starts[1:])}
+    ids = texts["doc_id"].to_numpy()
+    order = np.lexsort((np.diff(starts), ids))
+    order = order[np.r_[groups_of(ids[order])[1:], len(order)] - 1]
+    return (hashes >> U64(32)).astype("<u4"), ids[order], starts[order], starts[order + 1]
+
+
+def flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists on end, and where each list starts (one more entry for the end)."""
+    column = column.combine_chunks()
+    size = column.value_lengths().to_numpy(zero_copy_only=False)
+    return column.flatten().to_numpy().astype(np.int64), np.r_[0, np.cumsum(size, dtype=np.int64)]
 
 
-def around(codes: np.ndarray, at: list[int], n: list[int]) -> list[np.ndarray]:
-    """The words before, between and after the runs of a chain, on one side."""
-    end = [p + k for p, k in zip(at, n)]
-    return [codes[p:q] for p, q in ((max(0, at[0] - FLANK), at[0]), *zip(end, at[1:]), (end[-1], end[-1] + FLANK))]
+def spread(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of each stretch, on end."""
+    end = np.cumsum(size)
+    return np.arange(end[-1] if len(end) else 0) + np.repeat(start - end + size, size)
+
+
+def around(codes: np.ndarray, low: np.ndarray, high: np.ndarray, at: np.ndarray, n: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words before, between and after the runs of each chain, and how many each chain has.
+
+    low and high are the ends of the chain's document in codes, at and n the runs in it.
+    """
+    first, last, chains = starts[:-1], starts[1:] - 1, np.arange(len(low))
+    begin, end = low + np.maximum(at[first] - FLANK, 0), low + at[last] + n[last]
+    chain = np.repeat(chains, np.diff(starts))
+    # One stretch before each run, and one behind the last of each chain.
+    stop = low[chain] + at
+    since = np.r_[0, (stop + n)[:-1]] if len(at) else stop
+    since[first] = begin
+    where = starts[1:]
+    since, stop = np.insert(since, where, end), np.insert(stop, where, np.minimum(end + FLANK, high))
+    return codes[spread(since, stop - since)], np.add.reduceat(stop - since, starts[:-1] + chains) if len(low) else low
+
+
+def extensions(own: np.ndarray, a: np.ndarray, its: np.ndarray, b: np.ndarray, size: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Equal words as far as pairs of sequences go on alike, a different word costing two equal ones: pair and distance.
+
+    The sequences start at a in own and b in its, go up or down by step, and are at most FLANK words long.
+    """
+    out = []
+    for k in range(0, len(a), 1 << 15):
+        part = slice(k, k + (1 << 15))
+        inside = np.arange(FLANK) < size[part, None]
+        away = np.where(inside, np.arange(FLANK), 0) * step
+        inside &= own[np.where(inside, a[part, None] + away, 0)] == its[np.where(inside, b[part, None] + away, 0)]
+        total = np.cumsum(np.where(inside, 1, -2).astype(np.int8), axis=1, dtype=np.int8)
+        best = np.where(total.max(axis=1) > 0, total.argmax(axis=1) + 1, 0)
+        pair, far = np.nonzero(inside & (np.arange(FLANK) < best[:, None]))
+        out.append((pair + k, far))
+    return tuple(np.concatenate(c) for c in zip(*out)) if out else (a, a)
+
+
+def common_in_gaps(a: np.ndarray, at: np.ndarray, own: np.ndarray, b: np.ndarray, there: np.ndarray, other: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Words that the best alignment of each gap finds again: gap, and place in it. Gaps have own words from at in a, and other words from there in b."""
+    size = own * other
+    short = np.flatnonzero((size > 0) & (size <= 1024))
+    for gaps in np.split(short, np.flatnonzero(np.diff(np.cumsum(size[short]) >> 20)) + 1):
+        gap, k = np.repeat(gaps, size[gaps]), spread(np.zeros(len(gaps), np.int64), size[gaps])
+        x, y = k // other[gap], k % other[gap]
+        equal = a[at[gap] + x] == b[there[gap] + y]
+        gap, x, y = gap[equal], x[equal], y[equal]
+        # Most gaps have few words in common, in the same order, so that all are in the alignment.
+        crossed = gap[1:][(gap[1:] == gap[:-1]) & ((x[1:] == x[:-1]) | (y[1:] <= y[:-1]))]
+        plain = ~np.isin(gap, crossed)
+        yield gap[plain], x[plain]
+        for g in np.unique(crossed):
+            same = np.flatnonzero(aligned(a[at[g] : at[g] + own[g]], b[there[g] : there[g] + other[g]]))
+            yield np.full(len(same), g), same
+    for g in np.flatnonzero(size > 1024):
+        same = np.flatnonzero(aligned(a[at[g] : at[g] + own[g]], b[there[g] : there[g] + other[g]]))
+        yield np.full(len(same), g), same
+
+
+def found_again(codes: np.ndarray, low: np.ndarray, high: np.ndarray, its: np.ndarray, begin: np.ndarray, x: np.ndarray, y: np.ndarray, n: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words that the alignments of chains find again: chain, and place in codes.
+
+    its holds what around() took of the earlier documents; begin tells where each chain's words start in it.
+    """
+    if not len(low):
+        return low, low
+    first, last = starts[:-1], starts[1:] - 1
+    chain = np.repeat(np.arange(len(low)), np.diff(starts))
+    before = np.minimum(y[first], FLANK)
+    left, far = extensions(codes, low + x[first] - 1, its, begin[:-1] + before - 1, np.minimum(before, x[first]), -1)
+    out = [(left, (low + x[first] - 1)[left] - far), (np.repeat(chain, n), spread(low[chain] + x, n))]
+    gap = np.setdiff1d(np.arange(len(x)), last, assume_unique=True)
+    own, other = x[gap + 1] - x[gap] - n[gap], y[gap + 1] - y[gap] - n[gap]
+    passed = np.zeros(len(x), np.int64)
+    passed[gap] = other
+    total = np.r_[0, np.cumsum(passed)]
+    end = begin[:-1] + before + total[last] - total[first]
+    right, far = extensions(codes, low + x[last] + n[last], its, end, np.minimum(begin[1:] - end, high - low - x[last] - n[last]), 1)
+    out.append((right, (low + x[last] + n[last])[right] + far))
+    at, there = low[chain[gap]] + x[gap] + n[gap], (begin[:-1] + before - total[first])[chain[gap]] + total[gap]
+    out += [(chain[gap[g]], at[g] + k) for g, k in common_in_gaps(codes, at, own, its, there, other)]
+    return tuple(np.concatenate(c) for c in zip(*out))
 
 
 def fuzzy_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least_words: int = 50, percent: int = 75) -> DataFrame:
@@ -283,13 +402,13 @@ def fuzzy_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         order, bucket, cut = dealt(seeds, parts)
         own = [order[a:b] for a, b in zip(cut, cut[1:])]
         return pa.table({"bucket": pa.array(bucket, pa.int32()), "part": pa.array([texts["part"][0].as_py()] * len(bucket), pa.int32()),
-                         "seeds": pa.array([planes(seeds[k]) for k in own], pa.binary()),
+                         "seeds": pa.array([steps(seeds[k] // U64(parts)) for k in own], pa.binary()),
                          "docs": pa.array([planes(docs[first[k]]) for k in own], pa.binary()),
                          "places": pa.array([planes(place[first[k]]) for k in own], pa.binary())})
 
     def find_first(table: pa.Table) -> pa.Table:
         """Which seeds of each group an earlier document of another group has, and where; and which any other group has."""
-        seeds = numbers(table["seeds"], np.uint64)
+        seeds = rising(table["seeds"])
         cut, every = np.cumsum([len(x) for x in seeds])[:-1], np.concatenate(seeds)
         docs, places = np.concatenate(numbers(table["docs"], np.int64)), np.concatenate(numbers(table["places"], np.int32))
         owner, many = first_rows(every, docs, places)
@@ -313,19 +432,21 @@ def fuzzy_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         match = np.flatnonzero(other != docs)
         out = chained(docs[match], other[match], place[match], there[match])
         order, bucket, cut = dealt(keys, parts)
-        left = [(k, *(planes(c[order[a:b]]) for c in (keys, *pairs))) for k, a, b in zip(bucket.tolist(), cut, cut[1:])]
-        rows = [(*r, *[None] * 4) for r in out] + [(*[None] * 5, *r) for r in left]
-        kinds = (pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3, pa.int32(), *[pa.binary()] * 3)
-        table = pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 9, kinds)], ["doc_id", "other", "x", "y", "n", "bucket", "pairs", "docs", "places"])
-        return table.add_column(0, "part", pa.array([texts["part"][0].as_py()] * len(rows), pa.int32()))
+        own = [order[a:b] for a, b in zip(cut, cut[1:])]
+        left = pa.table({"bucket": pa.array(bucket, pa.int32()), "pairs": pa.array([steps(keys[k] // U64(parts)) for k in own], pa.binary()),
+                         **{n: pa.array([planes(c[k]) for k in own], pa.binary()) for n, c in zip(("docs", "places"), pairs)}})
+        table = pa.concat_tables([out, left], promote_options="default")
+        return table.add_column(0, "part", pa.array([texts["part"][0].as_py()] * len(table), pa.int32()))
 
     def match_pairs(table: pa.Table) -> pa.Table:
         """The pairs of each group that an earlier document has: both documents, and the places in them."""
-        pairs = numbers(table["pairs"], np.uint64)
+        pairs = rising(table["pairs"])
         cut = np.cumsum([len(x) for x in pairs])[:-1]
         docs, places = np.concatenate(numbers(table["docs"], np.int64)), np.concatenate(numbers(table["places"], np.int32))
         owner, _ = first_rows(np.concatenate(pairs), docs, places)
-        found = [k[docs[owner[k]] < docs[k]] for k in np.split(np.arange(len(docs)), cut)]
+        # Keys of pairs with different distances can collide.
+        earlier = (docs[owner] < docs) & (places[owner] % 8 == places % 8)
+        found = [k[earlier[k]] for k in np.split(np.arange(len(docs)), cut)]
         return pa.table({"part": table["part"], **{n: pa.array([planes(c[k]) for k in found], pa.binary())
                                                    for n, c in (("docs", docs), ("others", docs[owner]), ("places", places), ("there", places[owner]))}})
 
@@ -333,9 +454,7 @@ def fuzzy_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         doc, other, x, y = (np.concatenate(numbers(table[c], t)) for c, t in (("docs", np.int64), ("others", np.int64), ("places", np.int32), ("there", np.int32)))
         apart, x, y = x % 8, x // 8, y // 8
         out = chained(np.r_[doc, doc], np.r_[other, other], np.r_[x, x + apart], np.r_[y, y + apart])
-        kinds = (pa.int64(), pa.int64(), *[pa.list_(pa.int32())] * 3)
-        chains = pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 5, kinds)], ["doc_id", "other", "x", "y", "n"])
-        return chains.add_column(0, "part", pa.array([table["part"][0].as_py()] * len(out), pa.int32()))
+        return out.add_column(0, "part", pa.array([table["part"][0].as_py()] * len(out), pa.int32()))
 
     seeds = by_part.applyInArrow(send_seeds, "bucket int, part int, seeds binary, docs binary, places binary")
     firsts = seeds.groupBy("bucket").applyInArrow(find_first, "part int, bucket int, flags binary, shared binary, docs binary, places binary")
@@ -354,37 +473,34 @@ def fuzzy_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def pick(texts: pa.Table, asked: pa.Table) -> pa.Table:
         """The earlier document's words around the runs of each chain."""
-        of = word_codes(texts) if asked.num_rows else {}
-        out = [[w.tobytes() for w in around(of[d], at, n)] for d, at, n in zip(*(asked[c].to_pylist() for c in ("other", "y", "n")))]
-        return asked.select(["part", "doc_id", "other", "x", "n"]).append_column("there", pa.array(out, pa.list_(pa.binary())))
+        codes, ids, begin, end = word_codes(texts)
+        (at, starts), (n, _), of = flat(asked["y"]), flat(asked["n"]), np.searchsorted(ids, asked["other"].to_numpy())
+        there, size = around(codes, begin[of], end[of], at, n, starts) if len(of) else (codes[:0], of)
+        ends = pa.array(np.r_[0, np.cumsum(size * 4)], pa.int32())
+        return asked.select(["part", "doc_id", "other", "x", "y", "n"]).append_column("there", pa.Array.from_buffers(pa.binary(), len(of), [None, ends.buffers()[1], pa.py_buffer(there.tobytes())]))
 
     copies = rows.join(often, F.col("doc_id") == F.col("other")).select("doc_id", "text", F.explode(F.sequence(F.lit(1), F.col("groups") - 1)).alias("copy"))
     by_text = rows.withColumn("copy", F.lit(0)).unionByName(copies).select(home("doc_id", "copy").alias("home"), "doc_id", "text").groupBy("home")
     asked = (found.join(often, "other", "left").withColumn("copy", F.coalesce(F.pmod(F.xxhash64("doc_id"), "groups"), F.lit(0)).cast("int"))
              .select(home("other", "copy").alias("home"), *found.columns))
-    picked = by_text.cogroup(asked.groupBy("home")).applyInArrow(pick, "part int, doc_id long, other long, x array<int>, n array<int>, there array<binary>")
+    picked = by_text.cogroup(asked.groupBy("home")).applyInArrow(pick, f"{chain_type}, there binary")
 
     def align(texts: pa.Table, table: pa.Table) -> pa.Table:
-        of = word_codes(texts) if table.num_rows else {}
-        spans: dict[int, list[tuple[int, np.ndarray, int]]] = {}
-        for doc, other, x, n, there in zip(*(table[c].to_pylist() for c in ("doc_id", "other", "x", "n", "there"))):
-            a, b = around(of[doc], x, n), [np.frombuffer(w, "<u4") for w in there]
-            left, right = extension(a[0][::-1], b[0][::-1])[::-1], extension(a[-1], b[-1])
-            found = np.zeros(len(left) + x[-1] + n[-1] - x[0] + len(right), bool)
-            found[: len(left)], found[len(found) - len(right) :] = left, right
-            for at, size, own, its in zip(x, n, [*a[1:-1], a[0][:0]], [*b[1:-1], b[0][:0]]):
-                at += len(left) - x[0]
-                found[at : at + size] = True
-                found[at + size : at + size + len(own)] |= aligned(own, its)
-            spans.setdefault(doc, []).append((x[0] - len(left), found, other))
-        out = []
-        for doc, own in spans.items():
-            every = np.zeros(max(s + len(f) for s, f, _ in own), bool)
-            for start, found, _ in own:
-                every[start : start + len(found)] |= found
-            for s, e in passages(every, least_words, percent):
-                others = {o for at, f, o in own if f[max(0, s - at) : max(0, e - at)].any()}
-                out.append((doc, s, e, e - s, float(every[s:e].mean()), sorted(others)))
+        codes, ids, begin, end = word_codes(texts)
+        (x, starts), (y, _), (n, _), of = *(flat(table[c]) for c in "xyn"), np.searchsorted(ids, table["doc_id"].to_numpy())
+        its, starts_there = text_buffer(table["there"].combine_chunks())
+        chain, place = found_again(codes, begin[of], end[of], its.view("<u4"), starts_there // 4, x, y, n, starts)
+        every, owner, out = np.zeros(len(codes), bool), np.full(len(codes), -1), []
+        every[place] = True
+        for k in np.unique(of):
+            for s, e in passages(every[begin[k] : end[k]], least_words, percent):
+                owner[begin[k] + s : begin[k] + e] = len(out)
+                out.append((ids[k], s, e, e - s, float(every[begin[k] + s : begin[k] + e].mean()), []))
+        others, number = np.unique(table["other"].to_numpy(), return_inverse=True)
+        inside = owner[place] >= 0
+        met = owner[place[inside]] * len(others) + number[chain[inside]]
+        for k in np.unique(met[np.r_[True, met[1:] != met[:-1]][: len(met)]]).tolist():
+            out[k // len(others)][-1].append(int(others[k % len(others)]))
         kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.float64(), pa.list_(pa.int64()))
         return pa.Table.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 6, kinds)],
                                     ["doc_id", "start_word", "end_word", "n_words", "similarity", "other_ids"])

@@ -43,6 +43,33 @@ def test_aligned_words_are_as_many_as_common_ones(a, b):
     assert P.aligned(a, b).sum() == P.common_words(a, b)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.tuples(st.lists(st.integers(0, 5), max_size=9), st.lists(st.integers(0, 5), max_size=9)), min_size=1, max_size=6))
+def test_gaps_are_aligned_together_as_one_by_one(gaps):
+    a, b = (np.array([w for g in gaps for w in g[k]], int) for k in (0, 1))
+    own, other = (np.array([len(g[k]) for g in gaps]) for k in (0, 1))
+    found = {(g, w) for gap, place in P.common_in_gaps(a, np.cumsum(own) - own, own, b, np.cumsum(other) - other, other) for g, w in zip(gap.tolist(), place.tolist())}
+    assert found == {(g, w) for g, (x, y) in enumerate(gaps) for w in np.flatnonzero(P.aligned(np.array(x, int), np.array(y, int))).tolist()}
+
+
+@settings(max_examples=150, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), st.integers(3, 4), st.integers(0, 30), st.integers(0, 30)), max_size=14, unique_by=lambda m: m[:3]))
+def test_pairs_of_documents_are_chained_together_as_one_by_one(matches):
+    pairs = {}
+    for doc, other, x, y in sorted(matches):
+        pairs.setdefault((doc, other), []).append((x, y))
+    best = [(*k, *map(list, zip(*c))) for k, m in pairs.items() for c in P.chains(*np.array(m).T) if sum(r[2] for r in c) >= P.LEAST_CHAIN]
+    found = P.chained(*np.array(sorted(matches), int).reshape(-1, 4).T).to_pylist()
+    assert sorted(tuple(r.values()) for r in found) == sorted(best)
+
+
+def test_sorted_seeds_take_three_bytes():
+    seeds = np.unique(np.random.default_rng(1).integers(0, 1 << 40, 500_000, dtype=np.uint64))
+    own = seeds[seeds % P.U64(40) == 7] // P.U64(40)
+    data = P.steps(own)
+    assert len(data) < 3.1 * len(own) and (P.rising(P.pa.chunked_array([[data]]))[0] == own).all()
+
+
 def test_cuts():
     def found(*sizes):
         return np.concatenate([np.full(n, k % 2 == 0) for k, n in enumerate(sizes)])
@@ -120,3 +147,5 @@ def test_odd_rows(spark):
     base = prose(1, 80)
     again = spark.createDataFrame([(1, base), (1, base), (None, base)], "doc_id long, text string")
     assert P.fuzzy_passages(again).collect() == []
+    longer = spark.createDataFrame([(1, base), (1, f"{prose(2, 90)} {base}"), (2, base), (2, f"{base} {prose(3, 90)}")], "doc_id long, text string")
+    assert {r["doc_id"] for r in P.fuzzy_passages(longer).collect()} == {2}
