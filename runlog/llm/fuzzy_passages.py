@@ -386,6 +386,10 @@ def fuzzy_passages(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     documents make one passage, so one that is pieced together from several is found.
     Text of the documents' own between two passages parts them.
 
+    A passage can be missed if its longer runs of equal words are first found in other
+    documents than the one that has all of it: the single equal words and pairs of words
+    between those runs are then aligned with none.
+
     Null and empty texts, and texts under SEED words, have no passages. Rows with the same
     doc_id are not compared with each other; rows with a null doc_id are left out.
     """
